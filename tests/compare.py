@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import Counter
 from decimal import Decimal
 
@@ -19,11 +20,21 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+_NUMBER = re.compile(r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?")
+
+
+def _cell(v):
+    """Map cells hold JSON numbers as text of their decimal value; compare those by value."""
+    if isinstance(v, str) and _NUMBER.fullmatch(v):
+        return ("dec", Decimal(v).normalize())
+    return v
+
+
 def _norm(v):
     if v is None:
         return None
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(sorted((k, _cell(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
