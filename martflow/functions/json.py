@@ -7,7 +7,7 @@ object as ``map<string,string>`` keeps strings as they are, numbers as text of t
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TEXT_MAP = "map<string,string>"
@@ -18,6 +18,18 @@ def parse(value: Column | str) -> Column:
     return F.try_parse_json(F.col(value) if isinstance(value, str) else value)
 
 
+def with_parsed(df: DataFrame, value: str, out: str) -> DataFrame:
+    """Add ``out``, the parsed variant of column ``value``, computed exactly once per row.
+
+    The parse is wrapped in a one-row generator. Predicates written on fields of the variant
+    cannot be pushed below a generator, so the optimizer never copies the (costly) parse into each
+    pushed-down condition; fields read above it are plain variant lookups.
+    """
+    kept = [c for c in df.columns]
+    packed = F.array(F.struct(*[F.col(c) for c in kept], parse(value).alias(out)))
+    return df.select(F.inline(packed))
+
+
 def is_object_text(value: Column | str) -> Column:
     """True when the text starts (after JSON whitespace) with '{'.
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.time import utc_date_of_ms
+from martflow.operators.materialize import fence
 from martflow.operators.ordering import first_by_key
 from martflow.sources.topics import MESSAGE_ID, arrival_order, one_per_message
 
@@ -22,12 +23,29 @@ START_FIELDS = ["entry", "loading_time", "open_ad_id", "open_ad_ms", "open_ad_sk
 PAGE_COLUMNS = [*MESSAGE_ID, *COMMON_FIELDS, *PAGE_FIELDS, "ts"]
 
 
-def first_visits(valid: DataFrame) -> DataFrame:
-    """``mid, first_visit_date`` from each device's first valid record in arrival order.
+def flat_records(valid: DataFrame, extra: list | None = None) -> DataFrame:
+    """One row per valid message with its device context, page fields and ``has_start``.
 
-    Copies of a message are identical, so they need no removal here.
+    Every log job starts from this table; column pruning keeps only what a job reads, and all of
+    its branches (first visits, page views, facts) share the one parse and de-duplication.
     """
-    rows = valid.select("mid", "arrival_time", *MESSAGE_ID, "ts", F.col("common")["is_new"].alias("is_new"))
+    common = F.col("common")
+    page = F.col("page")
+    cols = [
+        *MESSAGE_ID,
+        "arrival_time",
+        F.col("start").isNotNull().alias("has_start"),
+        *[common[f].alias(f) for f in COMMON_FIELDS],
+        *[page[f].alias(f) for f in PAGE_FIELDS],
+        "ts",
+        *(extra or []),
+    ]
+    return fence(one_per_message(valid.select(*cols)))
+
+
+def first_visits(records: DataFrame) -> DataFrame:
+    """``mid, first_visit_date`` from each device's first valid record in arrival order."""
+    rows = records.select("mid", "arrival_time", *MESSAGE_ID, "ts", "is_new")
     first = first_by_key(rows, ["mid"], arrival_order(), ["ts", "is_new"], prefix="first_")
     day = utc_date_of_ms("first_ts")
     fixed = F.when(F.col("first_is_new") == "1", day).otherwise(F.date_sub(day, 1))
@@ -46,37 +64,19 @@ def with_repaired_is_new(records: DataFrame, visits: DataFrame) -> DataFrame:
     return joined.withColumn("is_new", repaired_flag()).drop("first_visit_date")
 
 
-def page_records(valid: DataFrame, extra: list[str] | None = None) -> DataFrame:
-    """Valid records without ``start``, flattened to page-view columns, one per message."""
-    common = F.col("common")
-    page = F.col("page")
-    cols = [
-        *MESSAGE_ID,
-        "arrival_time",
-        *[common[f].alias(f) for f in COMMON_FIELDS],
-        *[page[f].alias(f) for f in PAGE_FIELDS],
-        "ts",
-        *(extra or []),
-    ]
-    return one_per_message(valid.filter(F.col("start").isNull()).select(*cols))
+def page_records(records: DataFrame) -> DataFrame:
+    """Page views: valid records without ``start``."""
+    return records.filter(~F.col("has_start"))
 
 
-def start_records(valid: DataFrame) -> DataFrame:
-    common = F.col("common")
-    start = F.col("start")
-    return one_per_message(
-        valid.filter(F.col("start").isNotNull()).select(
-            *MESSAGE_ID,
-            *[common[f].alias(f) for f in COMMON_FIELDS],
-            *[start[f].alias(f) for f in START_FIELDS],
-            "ts",
-        )
-    )
+def start_rows(records: DataFrame) -> DataFrame:
+    return records.filter(F.col("has_start"))
 
 
-def error_records(valid: DataFrame) -> DataFrame:
+def error_records(valid: DataFrame, dedupe: bool = True) -> DataFrame:
     err = F.col("err")
-    return one_per_message(
+    once = one_per_message if dedupe else (lambda d: d)
+    return once(
         valid.filter(err.isNotNull()).select(
             *MESSAGE_ID,
             F.col("common")["mid"].alias("mid"),
@@ -87,71 +87,61 @@ def error_records(valid: DataFrame) -> DataFrame:
     )
 
 
-def display_rows(valid: DataFrame, visits: DataFrame) -> DataFrame:
+def display_rows(valid: DataFrame, records: DataFrame) -> DataFrame:
+    """One row per displayed item of a page view, with the repaired new-visitor flag.
+
+    Displays are exploded before de-duplication, so the shuffle moves flat rows.
+    """
     common = F.col("common")
-    parents = one_per_message(
-        valid.filter(F.col("start").isNull() & (F.size("displays") > 0)).select(
-            *MESSAGE_ID,
-            common["mid"].alias("mid"),
-            common["uid"].alias("uid"),
-            common["is_new"].alias("is_new"),
-            F.col("page")["page_id"].alias("page_id"),
-            "displays",
-            "ts",
-        )
-    )
-    parents = with_repaired_is_new(parents, visits)
-    exploded = parents.select("*", F.posexplode("displays").alias("pos", "d")).drop("displays")
-    d = F.col("d")
-    return exploded.select(
+    parents = valid.filter(F.col("start").isNull() & (F.size("displays") > 0))
+    exploded = parents.select(
         *MESSAGE_ID,
-        "pos",
-        "mid",
-        "uid",
-        "is_new",
-        "page_id",
-        d["display_type"].alias("display_type"),
-        d["item"].alias("item"),
-        d["item_type"].alias("item_type"),
-        d["pos_id"].alias("pos_id"),
+        common["mid"].alias("mid"),
+        common["uid"].alias("uid"),
+        common["is_new"].alias("is_new"),
+        F.col("page")["page_id"].alias("page_id"),
         "ts",
+        F.posexplode("displays").alias("pos", "d"),
+    )
+    d = F.col("d")
+    flat = one_per_message(
+        exploded.select(
+            *MESSAGE_ID, "pos", "mid", "uid", "is_new", "page_id",
+            d["display_type"].alias("display_type"), d["item"].alias("item"),
+            d["item_type"].alias("item_type"), d["pos_id"].alias("pos_id"), "ts",
+        )
+    )
+    return with_repaired_is_new(flat, first_visits(records)).select(
+        *MESSAGE_ID, "pos", "mid", "uid", "is_new", "page_id", "display_type", "item", "item_type", "pos_id", "ts"
     )
 
 
-def action_rows(valid: DataFrame) -> DataFrame:
+def action_rows(valid: DataFrame, dedupe: bool = True) -> DataFrame:
+    """One row per action of a page view; the action's own time is kept as ``action_ts``."""
     common = F.col("common")
-    parents = one_per_message(
-        valid.filter(F.col("start").isNull() & (F.size("actions") > 0)).select(
-            *MESSAGE_ID,
-            common["mid"].alias("mid"),
-            common["uid"].alias("uid"),
-            F.col("page")["page_id"].alias("page_id"),
-            "actions",
-            "ts",
-        )
-    )
-    exploded = parents.select("*", F.posexplode("actions").alias("pos", "a")).drop("actions")
-    a = F.col("a")
-    return exploded.select(
+    parents = valid.filter(F.col("start").isNull() & (F.size("actions") > 0))
+    exploded = parents.select(
         *MESSAGE_ID,
-        "pos",
-        "mid",
-        "uid",
-        "page_id",
-        a["action_id"].alias("action_id"),
-        a["item"].alias("item"),
-        a["item_type"].alias("item_type"),
-        a["ts"].try_cast("bigint").alias("action_ts"),
+        common["mid"].alias("mid"),
+        common["uid"].alias("uid"),
+        F.col("page")["page_id"].alias("page_id"),
         "ts",
+        F.posexplode("actions").alias("pos", "a"),
+    )
+    a = F.col("a")
+    once = one_per_message if dedupe else (lambda d: d)
+    return once(
+        exploded.select(
+            *MESSAGE_ID, "pos", "mid", "uid", "page_id",
+            a["action_id"].alias("action_id"), a["item"].alias("item"), a["item_type"].alias("item_type"),
+            a["ts"].try_cast("bigint").alias("action_ts"), "ts",
+        )
     )
 
 
-def repaired_audit(valid: DataFrame, visits: DataFrame) -> DataFrame:
+def repaired_audit(records: DataFrame) -> DataFrame:
     """Records whose new-visitor claim was overturned by the repair."""
-    rows = one_per_message(
-        valid.filter(F.col("common")["is_new"] == "1").select(*MESSAGE_ID, "mid", "ts")
-    )
-    joined = rows.join(visits, on="mid", how="inner")
+    joined = records.filter(F.col("is_new") == "1").join(first_visits(records), on="mid", how="inner")
     day = utc_date_of_ms("ts")
     return joined.filter(day != F.col("first_visit_date")).select(
         *MESSAGE_ID,

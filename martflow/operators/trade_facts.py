@@ -25,7 +25,7 @@ CART_TEXT = ["id", "user_id", "sku_id"]
 CART_TAIL = ["sku_name", "is_checked", "create_time", "operate_time", "is_ordered", "order_time", "source_type", "source_id"]
 
 
-def cart_additions(changes: DataFrame) -> DataFrame:
+def cart_additions(changes: DataFrame, dedupe: bool = True) -> DataFrame:
     """New cart rows, and updates that raise the quantity, with the increase as ``sku_num``.
 
     Keeps ``arrival_time`` for ordering by later steps.
@@ -36,7 +36,8 @@ def cart_additions(changes: DataFrame) -> DataFrame:
     is_insert = F.col("type") == "insert"
     raised = (F.col("type") == "update") & F.col("old")["sku_num"].isNotNull() & (new_num > old_num)
     kept = cart.filter(is_insert | F.coalesce(raised, F.lit(False)))
-    return one_per_message(
+    once = one_per_message if dedupe else (lambda d: d)
+    return once(
         kept.select(
             *MESSAGE_ID,
             "arrival_time",
@@ -54,9 +55,10 @@ CART_COLUMNS = [*MESSAGE_ID, *CART_TEXT, "cart_price", "sku_num", *CART_TAIL, "t
 COMMENT_COLUMNS = ["id", "user_id", "nick_name", "sku_id", "spu_id", "order_id"]
 
 
-def comments(changes: DataFrame, dic: DataFrame) -> DataFrame:
+def comments(changes: DataFrame, dic: DataFrame, dedupe: bool = True) -> DataFrame:
     """Inserted comments with the appraisal code resolved; unknown or null codes drop the comment."""
-    rows = one_per_message(
+    once = one_per_message if dedupe else (lambda d: d)
+    rows = once(
         table_changes(changes, "comment_info", ("insert",)).select(
             *MESSAGE_ID,
             *cells(COMMENT_COLUMNS),

@@ -19,12 +19,17 @@ def _valid(spark: SparkSession, input_dir: str) -> DataFrame:
     return valid_records(parse_app_log(read_landed(spark, table_path(input_dir, "app_log"))))
 
 
+def _records(spark: SparkSession, input_dir: str, extra: list | None = None) -> DataFrame:
+    """Valid records, one per message, flattened (see ``flat_records``)."""
+    return L.flat_records(_valid(spark, input_dir), extra)
+
+
 def _page_views(spark: SparkSession, input_dir: str, repair: bool) -> DataFrame:
     """Page views (valid records without start), one per message, with arrival_time kept."""
-    valid = _valid(spark, input_dir)
-    views = L.page_records(valid)
+    records = _records(spark, input_dir)
+    views = L.page_records(records)
     if repair:
-        views = L.with_repaired_is_new(views, L.first_visits(valid))
+        views = L.with_repaired_is_new(views, L.first_visits(records))
     return views
 
 
@@ -39,8 +44,9 @@ def base_log_split(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def start_log_facts(spark: SparkSession, input_dir: str) -> DataFrame:
-    valid = _valid(spark, input_dir)
-    return L.with_repaired_is_new(L.start_records(valid), L.first_visits(valid)).select(
+    start = F.col("start")
+    records = _records(spark, input_dir, [start[f].alias(f) for f in L.START_FIELDS])
+    return L.with_repaired_is_new(L.start_rows(records), L.first_visits(records)).select(
         *MESSAGE_ID, *L.COMMON_FIELDS, *L.START_FIELDS, "ts"
     )
 
@@ -51,7 +57,7 @@ def error_log_facts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def display_facts(spark: SparkSession, input_dir: str) -> DataFrame:
     valid = _valid(spark, input_dir)
-    return L.display_rows(valid, L.first_visits(valid))
+    return L.display_rows(valid, L.flat_records(valid))
 
 
 def action_facts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -59,12 +65,14 @@ def action_facts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def device_first_visit(spark: SparkSession, input_dir: str) -> DataFrame:
-    return L.first_visits(_valid(spark, input_dir))
+    """First-visit date of each device; copies do not change a first row, so no de-duplication."""
+    valid = _valid(spark, input_dir)
+    rows = valid.select(*MESSAGE_ID, "arrival_time", "mid", "ts", F.col("common")["is_new"].alias("is_new"))
+    return L.first_visits(rows)
 
 
 def repaired_is_new(spark: SparkSession, input_dir: str) -> DataFrame:
-    valid = _valid(spark, input_dir)
-    return L.repaired_audit(valid, L.first_visits(valid))
+    return L.repaired_audit(_records(spark, input_dir))
 
 
 def keyword_tokens(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -193,3 +201,20 @@ def daily_unique_visitors_approx(spark: SparkSession, input_dir: str, lg_config_
     return views.groupBy(utc_date_of_ms("ts").alias("visit_date"), "ch").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("mid", lg_config_k)).alias("visitors")
     )
+
+
+def stream_inputs(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
+    """Per streaming log summary, its input rows with ``arrival_time`` and ``event_ms``."""
+    views = _page_views(spark, input_dir, repair=False)
+    searches = views.filter(
+        (F.col("last_page_id") == "search") & (F.col("item_type") == "keyword") & F.col("item").isNotNull()
+    )
+    logins = _logins(views)
+    return {
+        "keyword_window_stream": searches.select("arrival_time", F.col("ts").alias("event_ms")),
+        "traffic_window_stream": views.select("arrival_time", F.col("ts").alias("event_ms")),
+        "home_detail_window_stream": views.filter(F.col("page_id").isin("home", "good_detail")).select(
+            "arrival_time", F.col("ts").alias("event_ms")
+        ),
+        "login_window_stream": logins.select("arrival_time", F.col("ts").alias("event_ms")),
+    }

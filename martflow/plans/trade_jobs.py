@@ -9,7 +9,7 @@ from martflow.functions.numbers import TOTAL
 from martflow.functions.time import parse_utc_datetime_seconds, utc_date_of_seconds
 from martflow.operators import dimensions as D
 from martflow.operators import trade_facts as T
-from martflow.operators.materialize import reuse
+from martflow.operators.materialize import fence
 from martflow.operators.routing import route_fact_changes
 from martflow.operators.summaries import daily, tumbling
 from martflow.operators.visitors import first_of_day
@@ -23,7 +23,8 @@ def _changes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _shop(spark: SparkSession, input_dir: str) -> DataFrame:
-    return C.shop_changes(_changes(spark, input_dir))
+    """Business-database changes once each; every branch of a job reuses this one parse and shuffle."""
+    return fence(one_per_message(C.shop_changes(_changes(spark, input_dir))))
 
 
 def parsed_changes(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -201,3 +202,26 @@ def daily_province_orders(spark: SparkSession, input_dir: str) -> DataFrame:
     return sums.join(names, "province_id", "left").select(
         "order_date", "province_id", "province_name", "order_count", "order_amount"
     )
+
+
+def stream_inputs(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
+    """Per streaming trade summary, its input rows with ``arrival_time`` and ``event_ms``."""
+    shop = _shop(spark, input_dir)
+    routed = route_fact_changes(_changes(spark, input_dir), R.fact_rule_versions(spark, input_dir), dedupe=False)
+    regs = routed.filter(F.col("sink_table") == "dwd_user_register").join(
+        one_per_message(_changes(spark, input_dir).select(*MESSAGE_ID, "arrival_time")), MESSAGE_ID
+    )
+    reg_s = parse_utc_datetime_seconds(F.col("payload")["create_time"])
+    regs = regs.select("arrival_time", (reg_s * 1000).alias("event_ms"), F.col("payload")["id"].alias("id"))
+    adds = T.cart_additions(shop).filter(F.col("user_id").isNotNull())
+    versions = T.order_detail_versions(shop)
+    return {
+        "register_window_stream": regs.filter(F.col("id").isNotNull() & F.col("event_ms").isNotNull()).drop("id"),
+        "cart_user_window_stream": adds.select("arrival_time", (F.col("ts") * 1000).alias("event_ms")),
+        "sku_order_window_stream": versions.filter(F.col("sku_id").isNotNull() & F.col("ts").isNotNull()).select(
+            "arrival_time", (F.col("ts") * 1000).alias("event_ms")
+        ),
+        "province_order_window_stream": versions.filter(
+            F.col("order_id").isNotNull() & F.col("province_id").isNotNull() & F.col("ts").isNotNull()
+        ).select("arrival_time", (F.col("ts") * 1000).alias("event_ms")),
+    }

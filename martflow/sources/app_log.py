@@ -23,7 +23,7 @@ def parse_app_log(raw: DataFrame) -> DataFrame:
     sections ``common``, ``page``, ``start``, ``err`` (text maps), ``displays`` and ``actions`` (arrays of
     text maps), ``mid`` and ``ts`` (bigint, epoch ms).
     """
-    parsed = raw.select(*MESSAGE_ID, "arrival_time", "value", J.parse("value").alias("_v"))
+    parsed = J.with_parsed(raw.select(*MESSAGE_ID, "arrival_time", "value"), "value", "_v")
     v = F.col("_v")
     mid = J.text_field(v, "$.common.mid")
     ts = J.integer_field(v, "$.ts")
@@ -57,8 +57,9 @@ def valid_records(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNull()).drop("value", "reason")
 
 
-def log_rejects(parsed: DataFrame) -> DataFrame:
+def log_rejects(parsed: DataFrame, dedupe: bool = True) -> DataFrame:
     """Quarantined messages with their raw text and first failing reason, one per message."""
-    return one_per_message(
+    once = one_per_message if dedupe else (lambda d: d)
+    return once(
         parsed.filter(F.col("reason").isNotNull()).select(*MESSAGE_ID, "value", "reason")
     )

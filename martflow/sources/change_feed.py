@@ -23,7 +23,7 @@ def read_change_topic(spark, input_dir: str) -> DataFrame:
 
 
 def _checked(raw: DataFrame) -> DataFrame:
-    parsed = raw.select(*MESSAGE_ID, "arrival_time", "value", J.parse("value").alias("_v"))
+    parsed = J.with_parsed(raw.select(*MESSAGE_ID, "arrival_time", "value"), "value", "_v")
     v = F.col("_v")
     old_kind = J.json_type(v, "$.old")
     old = J.object_map(v, "$.old")
@@ -75,9 +75,10 @@ def parse_changes(raw: DataFrame) -> DataFrame:
     )
 
 
-def change_rejects(raw: DataFrame) -> DataFrame:
+def change_rejects(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """Messages that are not valid change envelopes, with their raw text."""
-    return one_per_message(_checked(raw).filter(~F.col("valid")).select(*MESSAGE_ID, "value"))
+    once = one_per_message if dedupe else (lambda d: d)
+    return once(_checked(raw).filter(~F.col("valid")).select(*MESSAGE_ID, "value"))
 
 
 def shop_changes(changes: DataFrame, database: str = "shop") -> DataFrame:

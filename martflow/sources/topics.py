@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 TOPIC_SCHEMA = "topic_partition int, topic_offset bigint, arrival_time timestamp, value string"
 MESSAGE_ID = ["topic_partition", "topic_offset"]
@@ -23,9 +24,18 @@ def table_path(input_dir: str, name: str) -> str:
 
 
 def read_landed(spark: SparkSession, *paths: str) -> DataFrame:
-    """Union of landed topic tables under the fixed topic schema (copies not yet removed)."""
+    """Union of landed topic tables under the fixed topic schema (copies not yet removed).
+
+    Landed topics at scale consist of many files and row groups, which Spark reads in parallel.
+    When the input yields fewer splits than the session's parallelism (a few large row groups),
+    the rows are spread round-robin first, so parsing -- the costliest step -- uses every core.
+    """
     frames = [spark.read.schema(TOPIC_SCHEMA).parquet(p) for p in paths]
-    return reduce(DataFrame.unionByName, frames)
+    df = reduce(DataFrame.unionByName, frames)
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        df = df.repartition(target)
+    return df
 
 
 def arrival_order() -> Column:
@@ -33,10 +43,27 @@ def arrival_order() -> Column:
     return F.struct("arrival_time", "topic_partition", "topic_offset")
 
 
+def _has_map(dtype: T.DataType) -> bool:
+    if isinstance(dtype, T.MapType):
+        return True
+    if isinstance(dtype, T.ArrayType):
+        return _has_map(dtype.elementType)
+    if isinstance(dtype, T.StructType):
+        return any(_has_map(f.dataType) for f in dtype.fields)
+    return False
+
+
 def one_per_message(df: DataFrame) -> DataFrame:
     """Keep one row per message id.
 
     Call this after projecting the columns a job needs: the de-duplication shuffle then moves
     narrow rows instead of raw message text. Message ids are spread evenly, so it is not skewed.
+
+    Copies of a message are identical in every column, so when the columns can be grouped (no maps)
+    ``distinct`` keeps one row per message: it runs as a hash aggregation with map-side combining,
+    and because its grouping columns cannot be pruned, every branch of a job that starts from the
+    same records shares one parse and one shuffle.
     """
-    return df.dropDuplicates(MESSAGE_ID)
+    if any(_has_map(f.dataType) for f in df.schema.fields):
+        return df.dropDuplicates(MESSAGE_ID)
+    return df.distinct()

@@ -1,0 +1,242 @@
+"""Streaming jobs. Each ``start_*`` function wires a source stream through the same operators as the
+batch job and starts a checkpointed query that appends to a parquet sink.
+
+The parquet file sink is exactly-once: its metadata log records which files each micro-batch
+committed, and a restarted query resumes from its checkpoint. Readers of the sink folder with
+``spark.read.parquet`` see committed files only.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from martflow.functions import segment
+from martflow.functions.time import parse_utc_datetime_seconds, window_labels
+from martflow.functions.numbers import TOTAL
+from martflow.operators import dimensions as D
+from martflow.operators import log_split as L
+from martflow.operators import trade_facts as T
+from martflow.operators.routing import route_fact_changes
+from martflow.sources import rules as R
+from martflow.sources.app_log import log_rejects as _rejects
+from martflow.sources.app_log import parse_app_log, valid_records
+from martflow.sources.change_feed import change_rejects, parse_changes, shop_changes
+from martflow.sources.topics import MESSAGE_ID
+from martflow.streaming.state import FirstVisitDay, PreviousDay
+
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+LATENESS = "5 seconds"
+WINDOW = "10 seconds"
+COPY_HORIZON = "10 minutes"  # copies of a landed batch arrive together; keep ids this long
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keyed state processors need the RocksDB state store."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+
+
+def append_to_parquet(df: DataFrame, sink: str, checkpoint: str, partition_by: list[str] | None = None,
+                      trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+    writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if name:
+        writer = writer.queryName(name)
+    writer = writer.trigger(**(trigger or {"processingTime": "5 seconds"}))
+    return writer.start(sink)
+
+
+def once_per_message(stream: DataFrame) -> DataFrame:
+    """Drop copies of a message (they arrive together) with bounded state."""
+    return stream.withWatermark("arrival_time", COPY_HORIZON).dropDuplicatesWithinWatermark(MESSAGE_ID)
+
+
+def _day_of_ms(ms: str) -> F.Column:
+    return F.floor(F.col(ms) / 86_400_000).cast("int")
+
+
+# ---------------------------------------------------------------- change-feed facts (no state)
+
+def cart_add_stream(changes_raw: DataFrame) -> DataFrame:
+    shop = shop_changes(parse_changes(once_per_message(changes_raw)))
+    return T.cart_additions(shop, dedupe=False).select(*T.CART_COLUMNS)
+
+
+def comment_facts_stream(changes_raw: DataFrame, dic: DataFrame) -> DataFrame:
+    shop = shop_changes(parse_changes(once_per_message(changes_raw)))
+    return T.comments(shop, dic, dedupe=False)
+
+
+def base_db_route_stream(changes_raw: DataFrame, fact_versions: DataFrame) -> DataFrame:
+    return route_fact_changes(parse_changes(once_per_message(changes_raw)), fact_versions, dedupe=False)
+
+
+# ---------------------------------------------------------------- behaviour log
+
+def _records(log_raw: DataFrame, extra: list | None = None) -> DataFrame:
+    """Flat valid records (copies kept; keyed processors drop them)."""
+    valid = valid_records(parse_app_log(log_raw))
+    common, page = F.col("common"), F.col("page")
+    return valid.select(
+        *MESSAGE_ID, "arrival_time", F.col("start").isNotNull().alias("has_start"),
+        *[common[f].alias(f) for f in L.COMMON_FIELDS], *[page[f].alias(f) for f in L.PAGE_FIELDS], "ts",
+        *(extra or []),
+    ).withColumn("day", _day_of_ms("ts"))
+
+
+def _repaired(records: DataFrame) -> DataFrame:
+    """Records with the repaired new-visitor flag; the per-device date never expires."""
+    schema = records.schema.add("first_day", "int")
+    out = records.groupBy("mid").transformWithStateInPandas(
+        FirstVisitDay(), outputStructType=schema, outputMode="Append", timeMode="None"
+    )
+    fix = (F.col("is_new") == "1") & (F.col("day") != F.col("first_day"))
+    return out.withColumn("is_new", F.when(fix, F.lit("0")).otherwise(F.col("is_new"))).drop("first_day")
+
+
+def page_stream(log_raw: DataFrame) -> DataFrame:
+    """Page facts of the log split, with the repaired new-visitor flag; late records are kept."""
+    return _repaired(_records(log_raw)).filter(~F.col("has_start")).select(*L.PAGE_COLUMNS)
+
+
+def start_stream(log_raw: DataFrame) -> DataFrame:
+    start = F.col("start")
+    recs = _records(log_raw, [start[f].alias(f) for f in L.START_FIELDS])
+    return _repaired(recs).filter("has_start").select(*MESSAGE_ID, *L.COMMON_FIELDS, *L.START_FIELDS, "ts")
+
+
+def display_stream(log_raw: DataFrame) -> DataFrame:
+    recs = _records(log_raw, [F.to_json("displays").alias("displays_json")])
+    rep = _repaired(recs).filter(~F.col("has_start") & F.col("displays_json").isNotNull())
+    arr = F.from_json("displays_json", "array<map<string,string>>")
+    exploded = rep.select(*MESSAGE_ID, "mid", "uid", "is_new", "page_id", "ts", F.posexplode(arr).alias("pos", "d"))
+    d = F.col("d")
+    return exploded.select(
+        *MESSAGE_ID, "pos", "mid", "uid", "is_new", "page_id", d["display_type"].alias("display_type"),
+        d["item"].alias("item"), d["item_type"].alias("item_type"), d["pos_id"].alias("pos_id"), "ts",
+    )
+
+
+def error_stream(log_raw: DataFrame) -> DataFrame:
+    return L.error_records(valid_records(parse_app_log(once_per_message(log_raw))), dedupe=False)
+
+
+def action_stream(log_raw: DataFrame) -> DataFrame:
+    return L.action_rows(valid_records(parse_app_log(once_per_message(log_raw))), dedupe=False)
+
+
+def reject_stream(log_raw: DataFrame) -> DataFrame:
+    return _rejects(parse_app_log(once_per_message(log_raw)), dedupe=False)
+
+
+def change_reject_stream(changes_raw: DataFrame) -> DataFrame:
+    return change_rejects(once_per_message(changes_raw), dedupe=False)
+
+
+# ---------------------------------------------------------------- event-time summaries
+
+def _labelled(windowed: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    start_ms = F.unix_millis(F.col("window.start"))
+    return windowed.select(*window_labels(start_ms), *keys, *measures)
+
+
+def _flag_first_of_day(df: DataFrame, keys: list[str], event_time: str) -> DataFrame:
+    """Per key, in arrival order over rows not dropped as late: ``prev_day`` of the previous kept row."""
+    schema = df.schema.add("prev_day", "int")
+    return df.groupBy(*keys).transformWithStateInPandas(
+        PreviousDay(), outputStructType=schema, outputMode="Append", timeMode="EventTime",
+        eventTimeColumnName=event_time,
+    )
+
+
+def keyword_window_stream(log_raw: DataFrame, words: DataFrame) -> DataFrame:
+    pattern = segment.token_pattern(segment.dictionary_words(words))
+    views = _records(log_raw).filter(~F.col("has_start"))
+    searches = views.filter(
+        (F.col("last_page_id") == "search") & (F.col("item_type") == "keyword") & F.col("item").isNotNull()
+    ).withColumn("event_time", F.timestamp_millis("ts"))
+    kept = searches.withWatermark("event_time", LATENESS).dropDuplicatesWithinWatermark(MESSAGE_ID)
+    tokens = kept.select("event_time", F.explode_outer(segment.tokens(F.col("item"), pattern)).alias("keyword"))
+    counted = tokens.groupBy(F.window("event_time", WINDOW), "keyword").agg(F.count(F.lit(1)).alias("keyword_count"))
+    return _labelled(counted, ["keyword"], ["keyword_count"])
+
+
+TRAFFIC_KEYS = ["vc", "ch", "ar", "is_new"]
+
+
+def traffic_window_stream(log_raw: DataFrame) -> DataFrame:
+    """The repair sees every record; late views are dropped before the daily-visitor flag."""
+    views = _repaired(_records(log_raw)).filter(~F.col("has_start"))
+    views = views.select(*MESSAGE_ID, "arrival_time", "mid", *TRAFFIC_KEYS, "last_page_id", "during_time", "ts", "day")
+    views = views.withColumn("event_time", F.timestamp_millis("ts")).withWatermark("event_time", LATENESS)
+    flagged = _flag_first_of_day(views, ["mid"], "event_time")
+    measures = flagged.select(
+        "event_time", *TRAFFIC_KEYS,
+        F.when(F.col("prev_day").isNull() | (F.col("prev_day") != F.col("day")), 1).otherwise(0).alias("uv"),
+        F.when(F.col("last_page_id").isNull(), 1).otherwise(0).alias("sv"),
+        F.coalesce(F.col("during_time").try_cast("bigint"), F.lit(0)).alias("dur"),
+    )
+    agg = measures.groupBy(F.window("event_time", WINDOW), *TRAFFIC_KEYS).agg(
+        F.sum("uv").cast("bigint").alias("uv_ct"), F.sum("sv").cast("bigint").alias("sv_ct"),
+        F.count(F.lit(1)).alias("pv_ct"), F.sum("dur").cast("bigint").alias("dur_sum"),
+    )
+    return _labelled(agg, TRAFFIC_KEYS, ["uv_ct", "sv_ct", "pv_ct", "dur_sum"])
+
+
+def home_detail_window_stream(log_raw: DataFrame) -> DataFrame:
+    views = _records(log_raw).filter(~F.col("has_start") & F.col("page_id").isin("home", "good_detail"))
+    views = views.select(*MESSAGE_ID, "arrival_time", "mid", "page_id", "ts", "day")
+    views = views.withColumn("event_time", F.timestamp_millis("ts")).withWatermark("event_time", LATENESS)
+    flagged = _flag_first_of_day(views, ["mid", "page_id"], "event_time")
+    first = flagged.filter(F.col("prev_day").isNull() | (F.col("prev_day") != F.col("day")))
+    agg = first.groupBy(F.window("event_time", WINDOW)).agg(
+        F.sum(F.when(F.col("page_id") == "home", 1).otherwise(0)).cast("bigint").alias("home_uv_ct"),
+        F.sum(F.when(F.col("page_id") == "good_detail", 1).otherwise(0)).cast("bigint").alias("good_detail_uv_ct"),
+    )
+    return _labelled(agg, [], ["home_uv_ct", "good_detail_uv_ct"])
+
+
+def login_window_stream(log_raw: DataFrame, entry_only: bool = False) -> DataFrame:
+    """Login flags see every login, late ones included; windows then drop late kept logins."""
+    views = _records(log_raw).filter(~F.col("has_start") & F.col("uid").isNotNull())
+    if entry_only:
+        views = views.filter(F.col("last_page_id").isNull() | (F.col("last_page_id") == "login"))
+    views = views.select(*MESSAGE_ID, "arrival_time", "uid", "ts", "day")
+    schema = views.schema.add("prev_day", "int")
+    flagged = views.groupBy("uid").transformWithStateInPandas(
+        PreviousDay(), outputStructType=schema, outputMode="Append", timeMode="None"
+    )
+    kept = flagged.filter(F.col("prev_day").isNull() | (F.col("prev_day") != F.col("day")))
+    back = F.col("prev_day").isNotNull() & (
+        F.col("ts") > F.col("prev_day").cast("bigint") * 86_400_000 + F.lit(7 * 86_400_000)
+    )
+    kept = kept.select(F.timestamp_millis("ts").alias("event_time"), F.when(back, 1).otherwise(0).alias("back"))
+    agg = kept.withWatermark("event_time", LATENESS).groupBy(F.window("event_time", WINDOW)).agg(
+        F.sum("back").cast("bigint").alias("back_ct"), F.count(F.lit(1)).alias("uu_ct")
+    )
+    return _labelled(agg, [], ["back_ct", "uu_ct"])
+
+
+def register_window_stream(changes_raw: DataFrame, fact_versions: DataFrame) -> DataFrame:
+    routed = route_fact_changes(parse_changes(changes_raw), fact_versions, dedupe=False)
+    reg = routed.filter(F.col("sink_table") == "dwd_user_register")
+    reg_s = parse_utc_datetime_seconds(F.col("payload")["create_time"])
+    regs = reg.select(*MESSAGE_ID, F.col("payload")["id"].alias("id"), F.timestamp_seconds(reg_s).alias("event_time"))
+    regs = regs.filter(F.col("id").isNotNull() & F.col("event_time").isNotNull())
+    kept = regs.withWatermark("event_time", LATENESS).dropDuplicatesWithinWatermark(MESSAGE_ID)
+    agg = kept.groupBy(F.window("event_time", WINDOW)).agg(F.count(F.lit(1)).alias("register_ct"))
+    return _labelled(agg, [], ["register_ct"])
+
+
+def cart_user_window_stream(changes_raw: DataFrame) -> DataFrame:
+    adds = T.cart_additions(shop_changes(parse_changes(changes_raw)), dedupe=False)
+    adds = adds.filter(F.col("user_id").isNotNull()).select(
+        *MESSAGE_ID, "arrival_time", "user_id", "ts", F.floor(F.col("ts") / 86_400).cast("int").alias("day"),
+        F.timestamp_seconds("ts").alias("event_time"),
+    ).withWatermark("event_time", LATENESS)
+    flagged = _flag_first_of_day(adds, ["user_id"], "event_time")
+    first = flagged.filter(F.col("prev_day").isNull() | (F.col("prev_day") != F.col("day")))
+    agg = first.groupBy(F.window("event_time", WINDOW)).agg(F.count(F.lit(1)).alias("cart_add_uu_ct"))
+    return _labelled(agg, [], ["cart_add_uu_ct"])

@@ -1,0 +1,66 @@
+"""Keyed state for streams: per-key processors for ``transformWithStateInPandas``.
+
+Rows of a key reach a processor in chunks and without order, so each processor gathers the key's
+rows of the micro-batch, drops copies of a message, sorts them by arrival order and walks them with
+the state carried over from earlier micro-batches. State is one small value per key.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+ORDER = ["arrival_time", "topic_partition", "topic_offset"]
+IDS = ["topic_partition", "topic_offset"]
+
+
+def _rows(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    pdf = pd.concat(list(chunks), ignore_index=True)
+    return pdf.drop_duplicates(IDS).sort_values(ORDER, kind="stable").reset_index(drop=True)
+
+
+class PreviousDay(StatefulProcessor):
+    """Adds ``prev_day``: the ``day`` (int, days since epoch) of the key's previous row, or null."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.last = handle.getValueState("last_day", StructType([StructField("day", IntegerType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _rows(rows)
+        carried = self.last.get()[0] if self.last.exists() else None
+        prev = pdf["day"].shift(1).astype("Int64")
+        prev.iloc[0] = pd.NA if carried is None else carried
+        pdf["prev_day"] = prev
+        self.last.update((int(pdf["day"].iloc[-1]),))
+        yield pdf
+
+    def close(self) -> None:
+        pass
+
+
+class FirstVisitDay(StatefulProcessor):
+    """Adds ``first_day``: the device's first-visit day, fixed by its first row ever seen.
+
+    The first row's day if it says ``is_new = '1'``, else the day before. Never expires: late rows
+    still see the date fixed by the device's first row.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.first = handle.getValueState("first_day", StructType([StructField("day", IntegerType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _rows(rows)
+        if self.first.exists():
+            first = self.first.get()[0]
+        else:
+            head = pdf.iloc[0]
+            first = int(head["day"]) if head["is_new"] == "1" else int(head["day"]) - 1
+            self.first.update((first,))
+        pdf["first_day"] = first
+        yield pdf
+
+    def close(self) -> None:
+        pass
