@@ -8,9 +8,11 @@ committed, and a restarted query resumes from its checkpoint. Readers of the sin
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from martflow.functions import segment
 from martflow.functions.time import parse_utc_datetime_seconds, window_labels
@@ -24,6 +26,7 @@ from martflow.sources.app_log import log_rejects as _rejects
 from martflow.sources.app_log import parse_app_log, valid_records
 from martflow.sources.change_feed import change_rejects, parse_changes, shop_changes
 from martflow.sources.topics import MESSAGE_ID
+from martflow.streaming import state as state_module
 from martflow.streaming.state import FirstVisitDay, PreviousDay
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,6 +40,10 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
+# Ship the state processors with the query plan, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(state_module)
+
+
 def append_to_parquet(df: DataFrame, sink: str, checkpoint: str, partition_by: list[str] | None = None,
                       trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
     writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
@@ -88,7 +95,7 @@ def _records(log_raw: DataFrame, extra: list | None = None) -> DataFrame:
 
 def _repaired(records: DataFrame) -> DataFrame:
     """Records with the repaired new-visitor flag; the per-device date never expires."""
-    schema = records.schema.add("first_day", "int")
+    schema = StructType(records.schema.fields + [StructField("first_day", IntegerType())])
     out = records.groupBy("mid").transformWithStateInPandas(
         FirstVisitDay(), outputStructType=schema, outputMode="Append", timeMode="None"
     )
@@ -144,7 +151,7 @@ def _labelled(windowed: DataFrame, keys: list[str], measures: list[str]) -> Data
 
 def _flag_first_of_day(df: DataFrame, keys: list[str], event_time: str) -> DataFrame:
     """Per key, in arrival order over rows not dropped as late: ``prev_day`` of the previous kept row."""
-    schema = df.schema.add("prev_day", "int")
+    schema = StructType(df.schema.fields + [StructField("prev_day", IntegerType())])
     return df.groupBy(*keys).transformWithStateInPandas(
         PreviousDay(), outputStructType=schema, outputMode="Append", timeMode="EventTime",
         eventTimeColumnName=event_time,
@@ -204,7 +211,7 @@ def login_window_stream(log_raw: DataFrame, entry_only: bool = False) -> DataFra
     if entry_only:
         views = views.filter(F.col("last_page_id").isNull() | (F.col("last_page_id") == "login"))
     views = views.select(*MESSAGE_ID, "arrival_time", "uid", "ts", "day")
-    schema = views.schema.add("prev_day", "int")
+    schema = StructType(views.schema.fields + [StructField("prev_day", IntegerType())])
     flagged = views.groupBy("uid").transformWithStateInPandas(
         PreviousDay(), outputStructType=schema, outputMode="Append", timeMode="None"
     )
