@@ -77,12 +77,13 @@ def comments(changes: DataFrame, dic: DataFrame, dedupe: bool = True) -> DataFra
 PAYMENT_COLUMNS = [*MESSAGE_ID, "id", "order_id", "user_id", "payment_type", "total_amount", "callback_time", "ts"]
 
 
-def successful_payments(changes: DataFrame, keep_arrival: bool = False) -> DataFrame:
+def successful_payments(changes: DataFrame, keep_arrival: bool = False, dedupe: bool = True) -> DataFrame:
     """Payment updates that change the status to paid."""
     pay = table_changes(changes, "payment_info", ("update",)).filter(
         F.col("old")["payment_status"].isNotNull() & (F.col("data")["payment_status"] == PAID)
     )
-    return one_per_message(
+    once = one_per_message if dedupe else (lambda d: d)
+    return once(
         pay.select(
             *MESSAGE_ID,
             *(["arrival_time"] if keep_arrival else []),

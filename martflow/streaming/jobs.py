@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import DecimalType, IntegerType, StructField, StructType
 
 from martflow.functions import segment
 from martflow.functions.time import parse_utc_datetime_seconds, window_labels
@@ -27,7 +27,7 @@ from martflow.sources.app_log import parse_app_log, valid_records
 from martflow.sources.change_feed import change_rejects, parse_changes, shop_changes
 from martflow.sources.topics import MESSAGE_ID
 from martflow.streaming import state as state_module
-from martflow.streaming.state import FirstVisitDay, PreviousDay
+from martflow.streaming.state import AmountDeltas, FirstVisitDay, PreviousDay
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 LATENESS = "5 seconds"
@@ -247,3 +247,150 @@ def cart_user_window_stream(changes_raw: DataFrame) -> DataFrame:
     first = flagged.filter(F.col("prev_day").isNull() | (F.col("prev_day") != F.col("day")))
     agg = first.groupBy(F.window("event_time", WINDOW)).agg(F.count(F.lit(1)).alias("cart_add_uu_ct"))
     return _labelled(agg, [], ["cart_add_uu_ct"])
+
+
+# ---------------------------------------------------------------- order lines, payments, sales windows
+
+JOIN_BOUND_S = 5
+
+
+def _order_side(shop: DataFrame, table: str, cols: dict[str, F.Column], prefix: str) -> DataFrame:
+    rows = shop.filter((F.col("table_name") == table) & (F.col("type") == "insert"))
+    return rows.select(
+        F.struct("arrival_time", *MESSAGE_ID).alias(f"{prefix}_ord"),
+        F.col("event_time").alias(f"{prefix}_time"),
+        *[c.alias(n) for n, c in cols.items()],
+    )
+
+
+def order_detail_stream(changes_raw: DataFrame) -> DataFrame:
+    """Order-line versions joined to header and promotions whose change time is within 5 seconds.
+
+    The watermark is set on the whole change stream before it is split by table, so a quiet table
+    (coupons) does not hold back the others. Promotions are left joins: an unmatched line is written
+    once with null promotion ids, after the watermark passes its time bound. Every output row carries
+    the arrival positions of the rows it joined, for ``latest_order_lines``.
+    """
+    shop = shop_changes(parse_changes(changes_raw)).withWatermark("event_time", LATENESS)
+    shop = shop.dropDuplicatesWithinWatermark(MESSAGE_ID)
+    data = F.col("data")
+    detail = _order_side(shop, "order_detail", {
+        "id": data["id"], "order_id": data["order_id"], "sku_id": data["sku_id"], "sku_name": data["sku_name"],
+        "order_price": data["order_price"].try_cast("decimal(16,2)"), "sku_num": data["sku_num"].try_cast("bigint"),
+        "create_time": data["create_time"],
+        **{a: data[a].try_cast("decimal(16,2)") for a in T.DETAIL_AMOUNTS},
+        "ts": F.col("ts"),
+    }, "d")
+    header = _order_side(shop, "order_info", {
+        "h_id": data["id"], "user_id": data["user_id"], "province_id": data["province_id"]}, "h")
+    activity = _order_side(shop, "order_detail_activity", {
+        "a_detail": data["order_detail_id"], "activity_id": data["activity_id"],
+        "activity_rule_id": data["activity_rule_id"]}, "a")
+    coupon = _order_side(shop, "order_detail_coupon", {
+        "c_detail": data["order_detail_id"], "coupon_id": data["coupon_id"]}, "c")
+    bound = F.expr(f"INTERVAL {JOIN_BOUND_S} SECONDS")
+
+    def near(a: str, b: str):
+        return (F.col(a) >= F.col(b) - bound) & (F.col(a) <= F.col(b) + bound)
+
+    # Each join keeps only the line's change time as event time for the next one.
+    joined = detail.join(header, (F.col("order_id") == F.col("h_id")) & near("h_time", "d_time"), "inner")
+    joined = joined.drop("h_time", "h_id")
+    joined = joined.join(activity, (F.col("a_detail") == F.col("id")) & near("a_time", "d_time"), "left")
+    joined = joined.drop("a_time", "a_detail")
+    joined = joined.join(coupon, (F.col("c_detail") == F.col("id")) & near("c_time", "d_time"), "left")
+    return joined.drop("c_time", "c_detail")
+
+
+def latest_order_lines(joined: DataFrame) -> DataFrame:
+    """The keyed view of the order-line topic: per line, its latest version (then latest header and
+    promotions among those it joined)."""
+    order = F.struct("d_ord", "h_ord", F.col("a_ord"), F.col("c_ord"))
+    return joined.groupBy("id").agg(F.max_by(F.struct(*T.ORDER_DETAIL_COLUMNS), order).alias("r")).select(
+        *[F.col(f"r.{c}").alias(c) for c in T.ORDER_DETAIL_COLUMNS]
+    )
+
+
+def _line_deltas(joined: DataFrame) -> DataFrame:
+    """Amount deltas per order-line version (late versions were dropped by the watermark)."""
+    zero = F.lit(0).cast("decimal(16,2)")
+    versions = joined.select(
+        F.col("d_ord.arrival_time").alias("arrival_time"), F.col("d_ord.topic_partition").alias("topic_partition"),
+        F.col("d_ord.topic_offset").alias("topic_offset"), "d_time", "id", "sku_id", "order_id", "province_id",
+        (F.coalesce("order_price", zero) * F.coalesce("sku_num", F.lit(0))).cast(TOTAL).alias("o"),
+        F.coalesce("split_activity_amount", zero).cast(TOTAL).alias("a"),
+        F.coalesce("split_coupon_amount", zero).cast(TOTAL).alias("c"),
+        F.coalesce("split_total_amount", zero).cast(TOTAL).alias("t"),
+    )
+    schema = StructType(versions.schema.fields + [StructField(f"{n}_delta", DecimalType(38, 2)) for n in "oact"])
+    return versions.groupBy("id").transformWithStateInPandas(
+        AmountDeltas(), outputStructType=schema, outputMode="Append", timeMode="EventTime", eventTimeColumnName="d_time"
+    )
+
+
+SKU_NAME_COLUMNS = [
+    "sku_name", "spu_id", "spu_name", "trademark_id", "trademark_name", "category1_id", "category1_name",
+    "category2_id", "category2_name", "category3_id", "category3_name",
+]
+
+
+def sku_order_window_stream(changes_raw: DataFrame, sku_names: DataFrame) -> DataFrame:
+    deltas = _line_deltas(order_detail_stream(changes_raw)).filter(F.col("sku_id").isNotNull())
+    agg = deltas.groupBy(F.window("d_time", WINDOW), "sku_id").agg(
+        F.sum("o_delta").cast(TOTAL).alias("original_amount"),
+        F.sum("a_delta").cast(TOTAL).alias("activity_reduce_amount"),
+        F.sum("c_delta").cast(TOTAL).alias("coupon_reduce_amount"),
+        F.sum("t_delta").cast(TOTAL).alias("order_amount"),
+    )
+    sums = _labelled(agg, ["sku_id"], ["original_amount", "activity_reduce_amount", "coupon_reduce_amount", "order_amount"])
+    named = sums.join(sku_names, "sku_id", "left")
+    return named.select("stt", "edt", "cur_date", "sku_id", *SKU_NAME_COLUMNS, "original_amount",
+                        "activity_reduce_amount", "coupon_reduce_amount", "order_amount")
+
+
+def province_order_window_stream(changes_raw: DataFrame, province_names: DataFrame) -> DataFrame:
+    deltas = _line_deltas(order_detail_stream(changes_raw)).filter(
+        F.col("order_id").isNotNull() & F.col("province_id").isNotNull()
+    )
+    agg = deltas.groupBy(F.window("d_time", WINDOW), "province_id").agg(
+        F.size(F.collect_set("order_id")).cast("bigint").alias("order_count"),
+        F.sum("t_delta").cast(TOTAL).alias("order_amount"),
+    )
+    sums = _labelled(agg, ["province_id"], ["order_count", "order_amount"])
+    return sums.join(province_names, "province_id", "left").select(
+        "stt", "edt", "cur_date", "province_id", "province_name", "order_count", "order_amount"
+    )
+
+
+def payment_success_stream(changes_raw: DataFrame) -> DataFrame:
+    """Successful payments joined to streamed order lines paid from 15 minutes before to 5 seconds
+    after the line (interval join with watermarks on both sides)."""
+    lines = order_detail_stream(changes_raw)
+    shop = shop_changes(parse_changes(changes_raw)).withWatermark("event_time", LATENESS)
+    shop = shop.dropDuplicatesWithinWatermark(MESSAGE_ID)
+    pays = T.successful_payments(shop, keep_arrival=True, dedupe=False).select(
+        F.struct("arrival_time", *MESSAGE_ID).alias("p_ord"), F.timestamp_seconds("ts").alias("p_time"),
+        F.col("order_id").alias("p_order_id"), F.col("user_id").alias("p_user_id"),
+        F.col("payment_type").alias("payment_type_code"), F.col("callback_time").alias("payment_time"),
+        F.col("ts").alias("p_ts"),
+    )
+    cond = (
+        (F.col("p_order_id") == F.col("order_id"))
+        & (F.col("p_time") >= F.col("d_time") - F.expr("INTERVAL 900 SECONDS"))
+        & (F.col("p_time") <= F.col("d_time") + F.expr(f"INTERVAL {JOIN_BOUND_S} SECONDS"))
+    )
+    return lines.join(pays, cond, "inner").drop("p_time")
+
+
+def latest_paid_lines(joined: DataFrame, dic: DataFrame) -> DataFrame:
+    """Keyed view of the paid-line topic: per line, its latest matching payment, with type names."""
+    cols = [c for c in T.PAID_DETAIL_COLUMNS if c != "payment_type_name"]
+    picked = joined.withColumn("user_id", F.col("p_user_id")).withColumn("ts", F.col("p_ts"))
+    best = picked.groupBy("id").agg(
+        F.max_by(F.struct(*cols), F.struct("p_ord", "d_ord", "h_ord", "a_ord", "c_ord")).alias("r")
+    ).select("r.*")
+    named = best.join(
+        dic.select(F.col("dic_code").alias("payment_type_code"), F.col("dic_name").alias("payment_type_name")),
+        "payment_type_code", "left",
+    )
+    return named.select(*T.PAID_DETAIL_COLUMNS)

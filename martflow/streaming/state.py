@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+from decimal import Decimal
+
 import pandas as pd
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import DecimalType, IntegerType, StructField, StructType
 
 ORDER = ["arrival_time", "topic_partition", "topic_offset"]
 IDS = ["topic_partition", "topic_offset"]
@@ -64,3 +66,31 @@ class FirstVisitDay(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+AMOUNTS = ["o", "a", "c", "t"]
+
+
+class AmountDeltas(StatefulProcessor):
+    """Per order line: each version's four amounts minus the previous version's (zero before the
+    first), so repeated versions add only their change. One version per line message."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        schema = StructType([StructField(n, DecimalType(38, 2)) for n in AMOUNTS])
+        self.last = handle.getValueState("last_amounts", schema)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _rows(rows)
+        prev = list(self.last.get()) if self.last.exists() else [Decimal(0)] * len(AMOUNTS)
+        out = {f"{n}_delta": [] for n in AMOUNTS}
+        for values in pdf[AMOUNTS].itertuples(index=False):
+            for i, n in enumerate(AMOUNTS):
+                out[f"{n}_delta"].append(values[i] - prev[i])
+            prev = list(values)
+        self.last.update(tuple(prev))
+        for k, v in out.items():
+            pdf[k] = v
+        yield pdf
+
+    def close(self) -> None:
+        pass
