@@ -109,7 +109,19 @@ def run_stream(spark, job: str, args) -> None:
         "base_db_route": lambda: S.base_db_route_stream(changes(), R.fact_rule_versions(spark, args.input)),
         "register_window": lambda: S.register_window_stream(changes(), R.fact_rule_versions(spark, args.input)),
         "cart_user_window": lambda: S.cart_user_window_stream(changes()),
+        "order_detail_facts": lambda: S.order_detail_stream(changes()),
+        "payment_success_facts": lambda: S.payment_success_stream(changes()),
+        "sku_order_window": lambda: S.sku_order_window_stream(changes(), D.sku_dimension_wide(spark, args.input)),
+        "province_order_window": lambda: S.province_order_window_stream(
+            changes(), D.provinces(D.dim_sync(spark, args.input))),
     }
+    if job in ("dim_sync", "dim_sync_null_overwrite"):
+        from martflow.streaming.dimension_store import dim_sync_stream
+
+        trigger = {"availableNow": True} if args.once else {"processingTime": f"{args.trigger_seconds} seconds"}
+        dim_sync_stream(changes(), args.output, args.input, args.checkpoint, trigger,
+                        null_overwrites=job == "dim_sync_null_overwrite").awaitTermination()
+        return
     if job not in builders:
         raise SystemExit(f"no streaming form of {job}; streaming jobs: {', '.join(sorted(builders))}")
     trigger = {"availableNow": True} if args.once else {"processingTime": f"{args.trigger_seconds} seconds"}
