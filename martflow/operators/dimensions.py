@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martflow.operators.materialize import reuse
+from martflow.operators.materialize import fence
 from martflow.sources import rules as R
 from martflow.sources.change_feed import MARKER_TYPES, parse_changes, read_change_topic, shop_changes
 from martflow.sources.topics import MESSAGE_ID, arrival_order, one_per_message
@@ -44,9 +44,14 @@ def route_dim_changes(changes: DataFrame, versions: DataFrame) -> DataFrame:
     ).filter(F.col("row_key").isNotNull())
 
 
-def dim_changes(spark: SparkSession, input_dir: str, database: str = "shop") -> DataFrame:
-    """Routed dimension changes after the last reset of their table, one per message."""
-    changes = shop_changes(parse_changes(read_change_topic(spark, input_dir)), database)
+def dim_changes(spark: SparkSession, input_dir: str, database: str = "shop", changes: DataFrame | None = None) -> DataFrame:
+    """Routed dimension changes after the last reset of their table, one per message.
+
+    ``changes`` are the job's already parsed business-database changes, when it has them, so the
+    feed is parsed once per job.
+    """
+    if changes is None:
+        changes = shop_changes(parse_changes(read_change_topic(spark, input_dir)), database)
     changes = changes.filter(~F.col("type").isin(*MARKER_TYPES) & (F.size("data") > 0))
     routed = one_per_message(route_dim_changes(changes, R.dim_rule_versions(spark, input_dir)))
     resets = R.dim_table_resets(spark, input_dir).groupBy("sink_table").agg(
@@ -76,9 +81,9 @@ def apply_dim_changes(routed: DataFrame, null_overwrites: bool = False) -> DataF
     return latest.groupBy(*key).agg(F.map_from_entries(F.collect_list(F.struct("k", "v"))).alias("attrs"))
 
 
-def dim_sync(spark: SparkSession, input_dir: str, null_overwrites: bool = False) -> DataFrame:
+def dim_sync(spark: SparkSession, input_dir: str, null_overwrites: bool = False, changes: DataFrame | None = None) -> DataFrame:
     """Current dimension rows after the whole feed."""
-    return apply_dim_changes(dim_changes(spark, input_dir), null_overwrites)
+    return apply_dim_changes(dim_changes(spark, input_dir, changes=changes), null_overwrites)
 
 
 def dimension(dims: DataFrame, sink_table: str, cells: dict[str, str], key_alias: str) -> DataFrame:
@@ -144,8 +149,9 @@ def sku_wide(dims: DataFrame) -> DataFrame:
     return wide.select(*SKU_WIDE_COLUMNS)
 
 
-def sku_dimension_wide(spark: SparkSession, input_dir: str) -> DataFrame:
-    return sku_wide(reuse(dim_sync(spark, input_dir)))
+def sku_dimension_wide(spark: SparkSession, input_dir: str, changes: DataFrame | None = None) -> DataFrame:
+    """The SKU-wide view; the six lookups share one computation of the dimension rows."""
+    return sku_wide(fence(dim_sync(spark, input_dir, changes=changes)))
 
 
 def dictionary(dims: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Cutting lineage for intermediate results read several times in one job."""
+"""Keeping a shared part of a plan shared."""
 
 from __future__ import annotations
 
@@ -6,19 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def reuse(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` once when it feeds several branches of a plan.
-
-    Uses a reliable checkpoint in the shared folder named by ``spark.checkpoint.dir``, so executors
-    lost later do not force recomputation from the raw feed. When the session names no checkpoint
-    folder the DataFrame is returned unchanged: results are the same, only recomputed per branch.
-    """
-    spark = df.sparkSession
-    if spark.conf.get("spark.checkpoint.dir", None) and spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
-
-
 def fence(df: DataFrame) -> DataFrame:
     """Stop the optimizer from pushing filters or pruning columns below this point.
 

@@ -66,8 +66,9 @@ def base_db_route(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def comment_facts(spark: SparkSession, input_dir: str) -> DataFrame:
-    dic = D.dictionary(D.dim_sync(spark, input_dir))
-    return T.comments(_shop(spark, input_dir), dic)
+    shop = _shop(spark, input_dir)
+    dic = D.dictionary(D.dim_sync(spark, input_dir, changes=shop))
+    return T.comments(shop, dic)
 
 
 def cart_add_facts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -95,7 +96,7 @@ def _paid(spark: SparkSession, input_dir: str, lower_s: int, upper_s: int) -> Da
     shop = _shop(spark, input_dir)
     details = T.latest_order_details(T.order_detail_versions(shop))
     payments = T.successful_payments(shop, keep_arrival=True)
-    dic = D.dictionary(D.dim_sync(spark, input_dir))
+    dic = D.dictionary(D.dim_sync(spark, input_dir, changes=shop))
     return T.paid_order_details(details, payments, dic, lower_s, upper_s)
 
 
@@ -157,20 +158,20 @@ def _sku_sums() -> list:
 
 
 def _sku_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    lines = T.latest_order_details(_order_versions(spark, input_dir))
+    lines = T.latest_order_details(T.order_detail_versions(_shop(spark, input_dir)))
     return lines.filter(F.col("sku_id").isNotNull() & F.col("ts").isNotNull())
 
 
 def sku_order_window(spark: SparkSession, input_dir: str) -> DataFrame:
     """Order amounts per SKU per 10-second window; names are looked up after aggregating."""
     sums = tumbling(_sku_lines(spark, input_dir), F.col("ts") * 1000, ["sku_id"], _sku_sums())
-    names = D.sku_dimension_wide(spark, input_dir)
+    names = D.sku_dimension_wide(spark, input_dir, changes=_shop(spark, input_dir))
     return sums.join(names, "sku_id", "left").select("stt", "edt", "cur_date", "sku_id", *SKU_NAME_COLUMNS, *SKU_SUMS)
 
 
 def daily_sku_orders(spark: SparkSession, input_dir: str) -> DataFrame:
     sums = daily(_sku_lines(spark, input_dir), utc_date_of_seconds("ts").alias("order_date"), ["sku_id"], _sku_sums())
-    names = D.sku_dimension_wide(spark, input_dir)
+    names = D.sku_dimension_wide(spark, input_dir, changes=_shop(spark, input_dir))
     return sums.join(names, "sku_id", "left").select("order_date", "sku_id", *SKU_NAME_COLUMNS, *SKU_SUMS)
 
 
@@ -189,7 +190,7 @@ def _province_sums() -> list:
 
 def province_order_window(spark: SparkSession, input_dir: str) -> DataFrame:
     sums = tumbling(_province_lines(spark, input_dir), F.col("ts") * 1000, ["province_id"], _province_sums())
-    names = D.provinces(D.dim_sync(spark, input_dir))
+    names = D.provinces(D.dim_sync(spark, input_dir, changes=_shop(spark, input_dir)))
     return sums.join(names, "province_id", "left").select(
         "stt", "edt", "cur_date", "province_id", "province_name", "order_count", "order_amount"
     )
@@ -198,7 +199,7 @@ def province_order_window(spark: SparkSession, input_dir: str) -> DataFrame:
 def daily_province_orders(spark: SparkSession, input_dir: str) -> DataFrame:
     sums = daily(_province_lines(spark, input_dir), utc_date_of_seconds("ts").alias("order_date"), ["province_id"],
                  _province_sums())
-    names = D.provinces(D.dim_sync(spark, input_dir))
+    names = D.provinces(D.dim_sync(spark, input_dir, changes=_shop(spark, input_dir)))
     return sums.join(names, "province_id", "left").select(
         "order_date", "province_id", "province_name", "order_count", "order_amount"
     )
