@@ -36,7 +36,7 @@ BATCH_JOBS = {
             "log_rejects", "base_log_split", "start_log_facts", "error_log_facts", "display_facts", "action_facts",
             "device_first_visit", "repaired_is_new", "keyword_tokens", "keyword_window", "daily_keyword_counts",
             "traffic_window", "daily_traffic_by_channel", "home_detail_window", "user_daily_logins", "login_window",
-            "login_window_entry_only", "daily_unique_visitors_approx",
+            "login_window_entry_only", "daily_unique_visitors_approx", "session_summary",
         ]),
         (trade_jobs, [
             "parsed_changes", "change_rejects", "current_dim_rules", "current_fact_rules", "dim_sync",

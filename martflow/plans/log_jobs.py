@@ -218,3 +218,24 @@ def stream_inputs(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
         ),
         "login_window_stream": logins.select("arrival_time", F.col("ts").alias("event_ms")),
     }
+
+
+def session_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One row per app session (device and ``sid``): span, page views, time on page, entry and exit
+    pages, searches, and the signed-in user.
+
+    Pages are ordered by event time, then arrival. Every measure is a partial aggregation, so a
+    long crawler session is combined per partition before the shuffle.
+    """
+    views = _page_views(spark, input_dir, repair=False)
+    order = F.struct("ts", "arrival_time", *MESSAGE_ID)
+    return views.groupBy("mid", "sid").agg(
+        F.max_by("uid", F.when(F.col("uid").isNotNull(), order)).alias("uid"),
+        F.min("ts").alias("start_ts"),
+        F.max("ts").alias("end_ts"),
+        F.count(F.lit(1)).alias("page_views"),
+        F.sum(F.coalesce(F.col("during_time").try_cast("bigint"), F.lit(0))).cast("bigint").alias("time_on_page"),
+        F.min_by("page_id", order).alias("entry_page"),
+        F.max_by("page_id", order).alias("exit_page"),
+        F.sum(F.when(F.col("last_page_id") == "search", 1).otherwise(0)).cast("bigint").alias("searches"),
+    )

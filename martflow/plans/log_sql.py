@@ -255,3 +255,23 @@ LOGIN_WINDOW_ENTRY_ONLY_SQL = (
 DAILY_UNIQUE_VISITORS_EXACT_SQL = LOG_RECORDS + r"""
 SELECT day AS visit_date, ch, count(DISTINCT mid) AS visitors FROM pages GROUP BY ALL
 """
+
+SESSION_SUMMARY_SQL = LOG_RECORDS + r"""
+, ordered AS (
+    SELECT *, row_number() OVER (PARTITION BY mid, sid ORDER BY ts, arrival_time, topic_partition, topic_offset) AS rn,
+           row_number() OVER (PARTITION BY mid, sid ORDER BY ts DESC, arrival_time DESC, topic_partition DESC,
+                              topic_offset DESC) AS rn_desc,
+           row_number() OVER (PARTITION BY mid, sid ORDER BY (uid IS NULL), ts DESC, arrival_time DESC,
+                              topic_partition DESC, topic_offset DESC) AS rn_uid
+    FROM pages
+)
+SELECT mid, sid,
+    max(CASE WHEN rn_uid = 1 THEN uid END) AS uid,
+    min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS page_views,
+    CAST(sum(CASE WHEN regexp_full_match(coalesce(during_time, ''), '-?[0-9]+') THEN CAST(during_time AS BIGINT)
+                  ELSE 0 END) AS BIGINT) AS time_on_page,
+    max(CASE WHEN rn = 1 THEN page_id END) AS entry_page,
+    max(CASE WHEN rn_desc = 1 THEN page_id END) AS exit_page,
+    CAST(sum(CASE WHEN last_page_id = 'search' THEN 1 ELSE 0 END) AS BIGINT) AS searches
+FROM ordered GROUP BY mid, sid
+"""

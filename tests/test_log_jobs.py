@@ -24,6 +24,7 @@ CASES = {
     "user_daily_logins": (J.user_daily_logins, S.USER_DAILY_LOGINS_SQL),
     "login_window": (J.login_window, S.LOGIN_WINDOW_SQL),
     "login_window_entry_only": (J.login_window_entry_only, S.LOGIN_WINDOW_ENTRY_ONLY_SQL),
+    "session_summary": (J.session_summary, S.SESSION_SUMMARY_SQL),
 }
 
 
