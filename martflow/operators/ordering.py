@@ -47,8 +47,13 @@ def previous_value(
     )
     tails = flagged.groupBy(*keys, bucket).agg(F.max_by(value, "_ord").alias("_tail"))
     w_b = Window.partitionBy(*keys).orderBy(bucket)
-    carried = tails.select(*keys, bucket, F.lag("_tail").over(w_b).alias("_carry"))
-    joined = flagged.join(carried, on=[*keys, bucket], how="left")
+    carried = tails.select(
+        *[F.col(k).alias(f"_c_{k}") for k in keys], F.col(bucket).alias("_c_bucket"),
+        F.lag("_tail").over(w_b).alias("_carry"),
+    )
+    # null keys form a group of their own, as in the window, so they are matched null-safely
+    cond = [flagged[k].eqNullSafe(carried[f"_c_{k}"]) for k in keys] + [flagged[bucket] == carried["_c_bucket"]]
+    joined = flagged.join(carried, on=cond, how="left").drop(*[f"_c_{k}" for k in keys], "_c_bucket")
     return joined.withColumn(
         out, F.when(F.col("_first_in"), F.col("_carry")).otherwise(F.col("_prev_in"))
     ).drop(bucket, "_ord", "_prev_in", "_first_in", "_carry")
