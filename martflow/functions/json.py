@@ -18,18 +18,30 @@ def parse(value: Column | str) -> Column:
     return F.try_parse_json(F.col(value) if isinstance(value, str) else value)
 
 
-def with_parsed(df: DataFrame, value: str, out: str) -> DataFrame:
-    """Add ``out``, the parsed variant of column ``value``, computed exactly once per row.
+def with_parsed(df: DataFrame, value: str, out: str, parser=None) -> DataFrame:
+    """Add ``out``, the parsed form of column ``value`` (a variant unless ``parser`` says otherwise),
+    computed exactly once per row.
 
-    The parse is wrapped in a one-row generator. Predicates written on fields of the variant
+    The parse is wrapped in a one-row generator. Predicates written on fields of the result
     cannot be pushed below a generator, so the optimizer never copies the (costly) parse into each
-    pushed-down condition; fields read above it are plain variant lookups.
+    pushed-down condition; fields read above it are plain lookups.
     """
-    kept = [c for c in df.columns]
-    packed = F.array(F.struct(*[F.col(c) for c in kept], parse(value).alias(out)))
+    parsed = (parser or parse)(F.col(value))
+    packed = F.array(F.struct(*[F.col(c) for c in df.columns], parsed.alias(out)))
     return df.select(F.inline(packed))
 
 
+def sections(value: Column, names: list[str]) -> Column:
+    """The named top-level sections of a JSON object text, each as a variant.
+
+    Only these sections are materialized; the rest of the text is scanned but not built, which is
+    much cheaper than parsing whole messages when jobs read a few sections of large records.
+    ``_corrupt`` holds the text when it is not valid JSON.
+    """
+    schema = ", ".join([f"`{n}` variant" for n in names] + ["_corrupt string"])
+    return F.from_json(value, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+
+
 def is_object_text(value: Column | str) -> Column:
     """True when the text starts (after JSON whitespace) with '{'.
 

@@ -15,8 +15,10 @@ from martflow.sources.app_log import parse_app_log, valid_records
 from martflow.sources.topics import MESSAGE_ID, read_landed, table_path
 
 
-def _valid(spark: SparkSession, input_dir: str) -> DataFrame:
-    return valid_records(parse_app_log(read_landed(spark, table_path(input_dir, "app_log"))))
+def _valid(spark: SparkSession, input_dir: str, sections: list[str] | None = None) -> DataFrame:
+    """Valid records with the core sections and the optional ``sections`` (none by default)."""
+    raw = read_landed(spark, table_path(input_dir, "app_log"))
+    return valid_records(parse_app_log(raw, sections or []))
 
 
 def _records(spark: SparkSession, input_dir: str, extra: list | None = None) -> DataFrame:
@@ -35,7 +37,7 @@ def _page_views(spark: SparkSession, input_dir: str, repair: bool) -> DataFrame:
 
 def log_rejects(spark: SparkSession, input_dir: str) -> DataFrame:
     """Quarantined behaviour-log messages with the first reason that applies."""
-    return _log_rejects(parse_app_log(read_landed(spark, table_path(input_dir, "app_log"))))
+    return _log_rejects(parse_app_log(read_landed(spark, table_path(input_dir, "app_log")), []))
 
 
 def base_log_split(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -52,16 +54,16 @@ def start_log_facts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def error_log_facts(spark: SparkSession, input_dir: str) -> DataFrame:
-    return L.error_records(_valid(spark, input_dir))
+    return L.error_records(_valid(spark, input_dir, ["err"]))
 
 
 def display_facts(spark: SparkSession, input_dir: str) -> DataFrame:
-    valid = _valid(spark, input_dir)
+    valid = _valid(spark, input_dir, ["displays"])
     return L.display_rows(valid, L.flat_records(valid))
 
 
 def action_facts(spark: SparkSession, input_dir: str) -> DataFrame:
-    return L.action_rows(_valid(spark, input_dir))
+    return L.action_rows(_valid(spark, input_dir, ["actions"]))
 
 
 def device_first_visit(spark: SparkSession, input_dir: str) -> DataFrame:

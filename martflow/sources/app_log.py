@@ -16,37 +16,51 @@ from martflow.sources.topics import MESSAGE_ID, one_per_message
 REJECT_REASONS = ("null", "not_json", "no_page_or_start", "no_mid", "no_ts")
 
 
-def parse_app_log(raw: DataFrame) -> DataFrame:
+CORE_SECTIONS = ["common", "page", "start", "ts"]
+OPTIONAL_SECTIONS = ["err", "displays", "actions"]
+
+
+def parse_app_log(raw: DataFrame, extra_sections: list[str] | None = None) -> DataFrame:
     """Parse every landed behaviour-log row (copies not removed).
 
     Output: message ids, ``arrival_time``, ``value``, ``reason`` (null for valid records), the parsed
-    sections ``common``, ``page``, ``start``, ``err`` (text maps), ``displays`` and ``actions`` (arrays of
-    text maps), ``mid`` and ``ts`` (bigint, epoch ms).
+    sections ``common``, ``page``, ``start`` (text maps), ``mid`` and ``ts`` (bigint, epoch ms), plus any
+    of ``err`` (text map), ``displays`` and ``actions`` (arrays of text maps) named in
+    ``extra_sections`` (all three by default). Only the sections a job names are built.
     """
-    parsed = J.with_parsed(raw.select(*MESSAGE_ID, "arrival_time", "value"), "value", "_v")
-    v = F.col("_v")
-    mid = J.text_field(v, "$.common.mid")
-    ts = J.integer_field(v, "$.ts")
-    page = J.object_map(v, "$.page")
-    start = J.object_map(v, "$.start")
+    extra = OPTIONAL_SECTIONS if extra_sections is None else list(extra_sections)
+    names = CORE_SECTIONS + extra
+    parsed = J.with_parsed(
+        raw.select(*MESSAGE_ID, "arrival_time", "value"), "value", "_r", lambda c: J.sections(c, names)
+    )
+    r = F.col("_r")
+    common = r["common"]
+    mid = J.text_field(common, "$.mid")
+    ts = J.integer_field(r["ts"], "$")
+    page = J.object_map(r["page"], "$")
+    start = J.object_map(r["start"], "$")
+    malformed = r.isNull() | r["_corrupt"].isNotNull() | ~J.is_object_text("value")
     reason = (
         F.when(F.col("value").isNull(), F.lit("null"))
-        .when(v.isNull() | ~J.is_object_text("value"), F.lit("not_json"))
+        .when(malformed, F.lit("not_json"))
         .when(page.isNull() & start.isNull(), F.lit("no_page_or_start"))
         .when(mid.isNull() | (mid == ""), F.lit("no_mid"))
         .when(ts.isNull(), F.lit("no_ts"))
     )
+    optional = {
+        "err": lambda: J.object_map(r["err"], "$"),
+        "displays": lambda: J.object_array(r["displays"], "$"),
+        "actions": lambda: J.object_array(r["actions"], "$"),
+    }
     return parsed.select(
         *MESSAGE_ID,
         "arrival_time",
         "value",
         reason.alias("reason"),
-        J.object_map(v, "$.common").alias("common"),
+        J.object_map(common, "$").alias("common"),
         page.alias("page"),
         start.alias("start"),
-        J.object_map(v, "$.err").alias("err"),
-        J.object_array(v, "$.displays").alias("displays"),
-        J.object_array(v, "$.actions").alias("actions"),
+        *[optional[n]().alias(n) for n in extra],
         mid.alias("mid"),
         ts.alias("ts"),
     )
