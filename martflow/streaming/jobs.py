@@ -82,9 +82,9 @@ def base_db_route_stream(changes_raw: DataFrame, fact_versions: DataFrame) -> Da
 
 # ---------------------------------------------------------------- behaviour log
 
-def _records(log_raw: DataFrame, extra: list | None = None) -> DataFrame:
+def _records(log_raw: DataFrame, extra: list | None = None, sections: list[str] | None = None) -> DataFrame:
     """Flat valid records (copies kept; keyed processors drop them)."""
-    valid = valid_records(parse_app_log(log_raw))
+    valid = valid_records(parse_app_log(log_raw, sections or []))
     common, page = F.col("common"), F.col("page")
     return valid.select(
         *MESSAGE_ID, "arrival_time", F.col("start").isNotNull().alias("has_start"),
@@ -115,7 +115,7 @@ def start_stream(log_raw: DataFrame) -> DataFrame:
 
 
 def display_stream(log_raw: DataFrame) -> DataFrame:
-    recs = _records(log_raw, [F.to_json("displays").alias("displays_json")])
+    recs = _records(log_raw, [F.to_json("displays").alias("displays_json")], ["displays"])
     rep = _repaired(recs).filter(~F.col("has_start") & F.col("displays_json").isNotNull())
     arr = F.from_json("displays_json", "array<map<string,string>>")
     exploded = rep.select(*MESSAGE_ID, "mid", "uid", "is_new", "page_id", "ts", F.posexplode(arr).alias("pos", "d"))
@@ -127,15 +127,15 @@ def display_stream(log_raw: DataFrame) -> DataFrame:
 
 
 def error_stream(log_raw: DataFrame) -> DataFrame:
-    return L.error_records(valid_records(parse_app_log(once_per_message(log_raw))), dedupe=False)
+    return L.error_records(valid_records(parse_app_log(once_per_message(log_raw), ["err"])), dedupe=False)
 
 
 def action_stream(log_raw: DataFrame) -> DataFrame:
-    return L.action_rows(valid_records(parse_app_log(once_per_message(log_raw))), dedupe=False)
+    return L.action_rows(valid_records(parse_app_log(once_per_message(log_raw), ["actions"])), dedupe=False)
 
 
 def reject_stream(log_raw: DataFrame) -> DataFrame:
-    return _rejects(parse_app_log(once_per_message(log_raw)), dedupe=False)
+    return _rejects(parse_app_log(once_per_message(log_raw), []), dedupe=False)
 
 
 def change_reject_stream(changes_raw: DataFrame) -> DataFrame:
