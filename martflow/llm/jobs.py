@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.llm.near_duplicates import near_duplicates
+from martflow.llm.pseudonyms import pseudonymized
+from martflow.llm.quality_rules import quality_verdicts
+from martflow.llm.sharding import sharded
+from martflow.llm.source_mix import mixed
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,3 +22,27 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
     )
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document, and whether it is an outlier of its language and source."""
+    return quality_verdicts(documents(spark, folder))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that a mix of 150% of the corpus takes of every document, sources weighing 5, 2, 1."""
+    return mixed(documents(spark, folder)).drop("text_hash")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 16 shards, and its shard if there were 17."""
+    return sharded(documents(spark, folder), 16)
+
+
+def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with personal numbers, dates and addresses replaced by pseudonyms.
+
+    The key is the session's ``spark.martflow.pseudonymKey``.
+    """
+    key = spark.conf.get("spark.martflow.pseudonymKey", "martflow")
+    return pseudonymized(documents(spark, folder), key)
