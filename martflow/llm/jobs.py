@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martflow.llm.decontaminate import benchmark_matches
 from martflow.llm.near_duplicates import near_duplicates
 from martflow.llm.pseudonyms import pseudonymized
 from martflow.llm.quality_rules import quality_verdicts
 from martflow.llm.sharding import sharded
 from martflow.llm.source_mix import mixed
+from martflow.llm.toxicity import learned, toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,3 +48,28 @@ def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """
     key = spark.conf.get("spark.martflow.pseudonymKey", "martflow")
     return pseudonymized(documents(spark, folder), key)
+
+
+def taught(spark: SparkSession, folder: str, label: str) -> DataFrame:
+    """Texts with their label, without the third of the documents that is held out."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", label)
+    return documents(spark, folder).select("doc_id", "text").where(~held_out(3)).join(labels, "doc_id").drop("doc_id")
+
+
+def held_out(parts: int) -> Column:
+    """Whether a document is in the part that models never learn from; rows without a doc_id are not."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == 1, F.lit(False))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity by its nearest labelled examples."""
+    score = toxicity(F.col("text"), learned(taught(spark, folder, "toxic")))
+    scored = documents(spark, folder).select("doc_id", held_out(3).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found in a document, with the place of its best window."""
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    found = documents(spark, folder).select("doc_id", F.explode(benchmark_matches(F.col("text"), benchmark)).alias("m"))
+    return found.select("doc_id", "m.*")

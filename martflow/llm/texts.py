@@ -17,6 +17,7 @@ BLANKS = b" \t\n\x0b\x0c\r"
 SLICE_BYTES = 1 << 20
 
 _IS_BLANK = np.isin(np.arange(256), list(BLANKS))
+_IS_SIGN = np.array([not (chr(b).isalnum() or b > 127) for b in range(256)])
 _LOWER = np.arange(256)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _BYTE_HASH = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
@@ -59,9 +60,12 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
         start = end
 
 
-def word_bounds(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where words start and end in ``data``; words never reach across ``bounds``."""
-    blank = _IS_BLANK[data]
+def word_bounds(data: np.ndarray, bounds: np.ndarray, signs: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and end in ``data``; words never reach across ``bounds``.
+
+    Without ``signs``, ASCII characters other than letters and digits part words as blanks do.
+    """
+    blank = (_IS_BLANK if signs else _IS_SIGN)[data]
     before, after = np.empty_like(blank), np.empty_like(blank)
     before[:1], after[-1:] = True, True
     before[1:], after[:-1] = blank[:-1], blank[1:]
