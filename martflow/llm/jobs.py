@@ -6,11 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.llm.decontaminate import benchmark_matches
+from martflow.llm.line_dedup import repeated_lines
 from martflow.llm.near_duplicates import near_duplicates
+from martflow.llm.pairwise_quality import learned_ranking, quality_score
 from martflow.llm.pseudonyms import pseudonymized
 from martflow.llm.quality_rules import quality_verdicts
 from martflow.llm.sharding import sharded
 from martflow.llm.source_mix import mixed
+from martflow.llm.suffix_tree import text_scores
 from martflow.llm.toxicity import learned, toxicity
 
 
@@ -73,3 +76,22 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
     found = documents(spark, folder).select("doc_id", F.explode(benchmark_matches(F.col("text"), benchmark)).alias("m"))
     return found.select("doc_id", "m.*")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality by a ranking learned from labelled pairs."""
+    score = quality_score(F.col("text"), learned_ranking(taught(spark, folder, "quality")))
+    scored = documents(spark, folder).select("doc_id", held_out(3).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the corpus that repeats an earlier one or is one word apart from it."""
+    return repeated_lines(documents(spark, folder))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability by a suffix tree of the four fifths that are not held out."""
+    docs = documents(spark, folder)
+    scores = text_scores(docs, docs.where(~held_out(5)))
+    return scores.select("doc_id", held_out(5).alias("held_out"), *scores.columns[1:])
