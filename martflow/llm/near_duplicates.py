@@ -161,11 +161,14 @@ def linked_in_groups(members: DataFrame, match: Callable[[pa.Table], np.ndarray]
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``node``, ``n_shingles`` and ``component_id`` of every row of ``docs`` (doc_id, text).
+    """The component of near copies that every row of ``docs`` (doc_id, text) belongs to.
+
+    Gives doc_id, text_hash, node, n_shingles, ``component`` and ``component_id``.
 
     Documents are linked if they share at least ``percent`` of all distinct shingles they have
     together. ``component_id`` is the smallest doc_id that links reach. Texts without words (null or
-    blank) are linked with nothing: their node is null and component_id is their own doc_id. Rows
+    blank) are linked with nothing: their node and
+    component are null and component_id is their own doc_id. Rows
     without a doc_id count as documents; a group of only such rows has a null component_id. Repeated
     rows stay repeated. Other columns are ignored.
     """
@@ -209,10 +212,27 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     linked = components(checkpointed(linked_in_groups(members, exact)))
     ids = linked.join(nodes.select("node", "first_id"), "node")
     least = ids.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    joined = linked.join(least, "root").select("node", "component_id")
-    ids = nodes.select("node", "first_id").join(joined, "node", "left")
-    ids = ids.select("node", F.coalesce("component_id", "first_id").alias("component_id"))
+    joined = linked.join(least, "root").select("node", F.col("root").alias("component"), "component_id")
+    ids = nodes.select("node", "first_id").join(joined, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"),
+        F.when(F.col("component").isNull(), F.col("first_id")).otherwise(F.col("component_id")).alias("component_id"),
+    )
     return sketched.join(ids, "node", "left").select(
-        "doc_id", "node", "n_shingles",
+        "doc_id", "text_hash", "node", "n_shingles", "component",
         F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
     )
+
+
+def one_of_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one document of each component: the smallest doc_id, null last.
+
+    Documents without words are no copies of each other and all stay, as do all columns.
+    """
+    found = near_duplicates(docs, shingle_words, percent)
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    kept = found.where("component is not null").groupBy("component").agg(F.min(order).alias("_kept")).select("_kept")
+    marked = docs.withColumn("_hash", F.xxhash64("text"))
+    same = marked["doc_id"].eqNullSafe(F.col("_kept.doc_id")) & (marked["_hash"] == F.col("_kept.text_hash"))
+    kept = marked.join(kept, same).drop("_kept").dropDuplicates(["doc_id", "_hash"])
+    blank = marked.where(~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)))
+    return kept.unionByName(blank).drop("_hash")

@@ -99,3 +99,19 @@ def mixed(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"),
         "source", "first_slot", "text_hash",
     )
+
+
+def repeated_by_mix(docs: DataFrame, **settings) -> DataFrame:
+    """``docs`` with every row as often as the mix takes it, to the nearest whole time; columns stay.
+
+    Rows without words go, as the mix takes no words of them.
+    """
+    times = F.round(F.sum("taken") / F.greatest(F.sum("size"), F.lit(1))).cast("int")
+    taken = mixed(docs, **settings).groupBy("doc_id", "source", "text_hash").agg(times.alias("_times")).where("_times > 0")
+    taken = taken.select(F.struct("doc_id", "source", "text_hash").alias("_row"), "_times")
+    same = (
+        docs["doc_id"].eqNullSafe(F.col("_row.doc_id")) & docs["source"].eqNullSafe(F.col("_row.source"))
+        & (F.xxhash64(docs["text"]) == F.col("_row.text_hash"))
+    )
+    rows = docs.join(taken, same).withColumn("_time", F.explode(F.sequence(F.lit(1), "_times")))
+    return rows.drop("_row", "_times", "_time")

@@ -19,7 +19,6 @@ from martflow.llm import texts
 from martflow.llm.sharing import checkpointed
 
 DEPTH = 5
-DISCOUNT = 0.7
 SLICE_BYTES = 4 << 20
 
 
@@ -74,7 +73,8 @@ class SuffixTree:
         self.levels = []
         for codes, counts, contexts, totals in levels:
             at = np.searchsorted(contexts, codes >> np.uint64(8))
-            share = (counts - DISCOUNT) / totals[at]
+            # the more different symbols a context has seen, the more it leaves to the shorter one
+            share = counts / (totals + np.bincount(at, minlength=len(contexts)))[at]
             left = 1 - np.bincount(at, share, len(contexts))
             shorter = self.probabilities(codes)
             gain = np.bincount(at, counts * np.log((share + left[at] * shorter) / shorter), len(contexts))
@@ -96,12 +96,12 @@ class SuffixTree:
         return found
 
 
-def learned_tree(docs: DataFrame, least_share: float = 5e-7, least_gain: float = 10.0) -> SuffixTree:
+def learned_tree(docs: DataFrame, least_share: float = 1e-7, least_gain: float = 3.0) -> SuffixTree:
     """The tree of all ``docs`` (text). Contexts and entries with less than ``least_share`` of all symbols
     are left out, so each depth has at most 1 / ``least_share`` of them, however large the corpus."""
     grams = checkpointed(key_counts(docs, lambda part: symbols(part)[0]))
     total = grams.agg(F.sum("n")).first()[0] or 0
-    least = max(2.0, total * least_share)
+    least = max(1.0, total * least_share)
     levels = []
     for depth in range(DEPTH + 1):
         own = F.col("key").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1))
