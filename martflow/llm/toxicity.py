@@ -3,7 +3,8 @@
 Texts are TF-IDF vectors over the words and six-byte word stems that occur in toxic examples more often
 than chance allows; one more component stands for all other words, so that a single such word in a long
 text weighs little. The nearest examples by exact cosine vote by closeness. Their postings lie in blocks
-with the largest weight of each term, and a search ends at the first block that can't improve its result.
+with the largest weight of each term: the most promising blocks set the mark, and only blocks that can
+reach it are searched.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from martflow.llm import texts
 
 STEM_BYTES = 6
 BLOCK = 64
+FIRST_BLOCKS = 4
 REST_WEIGHT = 0.02
 
 
@@ -66,11 +68,11 @@ class NearestExamples:
         order = np.lexsort((example, term))
         self.example, self.weight = example[order], np.concatenate([r[1] for r in rows])[order]
         blocks = -(-len(rows) // BLOCK)
-        cell = term[order] * blocks + self.example // BLOCK
-        self.cells = np.searchsorted(cell, np.arange((len(terms) + 1) * blocks + 1))
-        self.most = np.zeros((len(terms) + 1) * blocks)
-        np.maximum.at(self.most, cell, self.weight)
-        self.blocks = blocks
+        self.places = np.searchsorted(term[order], np.arange(len(terms) + 2))
+        self.most = np.zeros((len(terms) + 1, blocks))
+        np.maximum.at(self.most, (term[order], self.example // BLOCK), self.weight)
+        self.rest = np.zeros((blocks, BLOCK))
+        self.rest.ravel()[: len(rows)] = self.weight[self.places[-2] :]
 
     def vector(self, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places of the terms and their unit-length weights; the last place is for all other words."""
@@ -78,25 +80,32 @@ class NearestExamples:
         weights = np.append(counts * self.idf[places], REST_WEIGHT * max(1, int(counted[-1])))
         return np.append(places, len(self.terms)).astype(np.int64), weights / np.sqrt((weights**2).sum())
 
+    def cosines(self, places: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest examples within some blocks, and their cosines; ties go by number."""
+        row = np.full(len(self.rest), -1)
+        row[blocks] = np.arange(len(blocks))
+        cosine = weights[-1] * self.rest[blocks]
+        for place, weight in zip(places[:-1], weights[:-1], strict=True):
+            a, b = self.places[place : place + 2]
+            at = row[self.example[a:b] // BLOCK]
+            cosine[at[at >= 0], self.example[a:b][at >= 0] % BLOCK] += weight * self.weight[a:b][at >= 0]
+        cosine = cosine.ravel()
+        least = np.partition(cosine, -self.nearest)[-self.nearest] if len(cosine) > self.nearest else 0
+        best = np.flatnonzero(cosine >= least)
+        who = blocks[best // BLOCK] * BLOCK + best % BLOCK
+        order = np.lexsort((who, -cosine[best]))
+        order = order[who[order] < len(self.count)][: self.nearest]
+        return who[order], cosine[best][order]
+
     def votes(self, places: bytes, weights: bytes) -> float:
         """The share of toxic examples among the nearest, each weighing by its closeness."""
         places, weights = np.frombuffer(places, np.int64), np.frombuffer(weights)
-        bound = weights @ self.most.reshape(-1, self.blocks)[places]
-        near = np.zeros(0)
-        who = np.zeros(0, np.int64)
-        for block in np.argsort(-bound, kind="stable"):
-            # an example may stand for many documents with one vector
-            enough = np.searchsorted(np.cumsum(self.count[who]), self.nearest)
-            if enough < len(who) and bound[block] < near[enough]:
-                break
-            size = min(BLOCK, len(self.count) - block * BLOCK)
-            cosine = np.zeros(size)
-            for place, weight in zip(places, weights, strict=True):
-                a, b = self.cells[place * self.blocks + block : place * self.blocks + block + 2]
-                cosine[self.example[a:b] - block * BLOCK] += weight * self.weight[a:b]
-            near, who = np.append(near, cosine), np.append(who, block * BLOCK + np.arange(size))
-            order = np.lexsort((who, -near))[: self.nearest + 1]
-            near, who = near[order], who[order]
+        bound = weights @ self.most[places]
+        who, near = self.cosines(places, weights, np.sort(np.argsort(-bound, kind="stable")[:FIRST_BLOCKS]))
+        # an example may stand for many documents with one vector
+        enough = np.searchsorted(np.cumsum(self.count[who]), self.nearest)
+        least = near[enough] if enough < len(near) else 0.0
+        who, near = self.cosines(places, weights, np.flatnonzero(bound >= least - 1e-9))
         left = np.clip(self.nearest - np.concatenate([[0], np.cumsum(self.count[who])[:-1]]), 0, self.count[who])
         close = left / (0.02 + np.maximum(0, 1 - near))
         return float((close * self.toxic[who] / self.count[who]).sum() / close.sum())
@@ -110,12 +119,14 @@ def known(words: np.ndarray, terms: np.ndarray) -> np.ndarray:
 
 
 def learned(
-    labelled: DataFrame, sample: int = 20_000, max_terms: int = 4096, least_gain: float = 25.0, nearest: int = 15
+    labelled: DataFrame, sample: int = 20_000, max_terms: int = 4096, least_gain: float = 25.0, least_toxic: float = 0.3,
+    nearest: int = 15,
 ) -> NearestExamples | None:
     """The examples of ``labelled`` (text, toxic as 0 or 1), or None if it has no usable row.
 
-    At most about ``sample`` rows are used, taken by a hash of their text. Terms need a log-likelihood
-    gain of ``least_gain`` to count; the best ``max_terms`` do. Rows without a label are left out.
+    At most about ``sample`` rows are used, taken by a hash of their text. A term needs a
+    log-likelihood gain of ``least_gain``, and ``least_toxic`` of the texts that have it must be toxic; the
+    best ``max_terms`` count. Rows without a label are left out.
     """
     rows = labelled.where("toxic is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
     share = min(1.0, sample / max(1, rows.count()))
@@ -135,7 +146,7 @@ def learned(
         + gain(toxic - a, n - both, toxic) + gain(n - toxic - both + a, n - both, n - toxic)
     )
     best = per_term.agg(F.sum("toxic").alias("a"), F.count("*").alias("both")).withColumn("gain", likelihood)
-    best = best.where((a * n > both * toxic) & (F.col("gain") >= least_gain))
+    best = best.where((a * n > both * toxic) & (a >= both * least_toxic) & (F.col("gain") >= least_gain))
     best = best.orderBy(F.desc("gain"), "term").limit(max_terms).toArrow()
     terms = best["term"].to_numpy().view(np.uint64)
     order = np.argsort(terms)
