@@ -39,17 +39,17 @@ def sections(value: Column, names: list[str]) -> Column:
     ``_corrupt`` holds the text when it is not valid JSON.
     """
     schema = ", ".join([f"`{n}` variant" for n in names] + ["_corrupt string"])
-    return F.from_json(value, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    return F.from_json(value, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"})
 
 
 def is_object_text(value: Column | str) -> Column:
-    """True when the text starts (after JSON whitespace) with '{'.
+    """True when the text starts with '{' and ends with '}', JSON whitespace apart.
 
     Combined with a successful parse this means the top-level value is a JSON object, without
     walking the parsed value.
     """
     value = F.col(value) if isinstance(value, str) else value
-    return value.rlike(r"^[ \t\n\r]*\{")
+    return value.rlike(r"^[ \t\n\r]*\{") & value.rlike(r"\}[ \t\n\r]*\z")
 
 
 def object_map(v: Column, path: str) -> Column:

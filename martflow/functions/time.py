@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
+LAST_SECOND = 253_402_300_799  # 9999-12-31 23:59:59
 WINDOW_MS = 10_000  # width of the summary windows
 
 
@@ -19,13 +20,18 @@ def _col(c: Column | str) -> Column:
 
 
 def utc_date_of_ms(ms: Column | str) -> Column:
-    """UTC calendar date of an epoch-millisecond value."""
-    return F.date_from_unix_date(F.floor(_col(ms) / MS_PER_DAY).cast("int"))
+    """UTC calendar date of an epoch-millisecond value; null when it is beyond the range of dates."""
+    return F.date_from_unix_date(F.floor(_col(ms) / MS_PER_DAY).try_cast("int"))
 
 
 def utc_date_of_seconds(sec: Column | str) -> Column:
     """UTC calendar date of an epoch-second value."""
-    return F.date_from_unix_date(F.floor(_col(sec) / 86_400).cast("int"))
+    return F.date_from_unix_date(F.floor(_col(sec) / 86_400).try_cast("int"))
+
+
+def instant_of_seconds(sec: Column | str) -> Column:
+    """The instant of an epoch-second value; null when it is outside the years 1 to 9999."""
+    return F.when(_col(sec).between(-62_135_596_800, LAST_SECOND), F.timestamp_seconds(_col(sec)))
 
 
 def midnight_ms(day: Column | str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions import json as J
+from martflow.functions.time import instant_of_seconds
 from martflow.sources.topics import MESSAGE_ID, one_per_message, read_landed, table_path
 
 CHANGE_TABLES = ("db_bootstrap", "db_changes")
@@ -69,7 +70,7 @@ def parse_changes(raw: DataFrame) -> DataFrame:
         "table_name",
         "type",
         "ts",
-        F.timestamp_seconds("ts").alias("event_time"),
+        instant_of_seconds("ts").alias("event_time"),
         "data",
         "old",
     )
