@@ -53,10 +53,15 @@ def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pseudonymized(documents(spark, folder), key)
 
 
-def taught(spark: SparkSession, folder: str, label: str) -> DataFrame:
-    """Texts with their label, without the third of the documents that is held out."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", label)
-    return documents(spark, folder).select("doc_id", "text").where(~held_out(3)).join(labels, "doc_id").drop("doc_id")
+def taught(spark: SparkSession, folder: str, label: str, sample: int = 20_000) -> DataFrame:
+    """Texts with their label, without the third of the documents that is held out.
+
+    About ``sample`` labels are used, taken by a hash of the id, so they may be broadcast.
+    """
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", label).where(~held_out(3))
+    share = min(1.0, sample / max(1, labels.count()))
+    labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    return documents(spark, folder).select("doc_id", "text").join(F.broadcast(labels), "doc_id").drop("doc_id")
 
 
 def held_out(parts: int) -> Column:
