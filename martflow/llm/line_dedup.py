@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from martflow.llm import texts
-from martflow.llm.sharing import checkpointed
+from martflow.llm.sharing import stored
 
 STEP = 0xD6E8FEB86659FD93
 LINES = "array<struct<line_no:int,line:bigint,halves:array<bigint>>>"
@@ -94,10 +94,10 @@ def repeated_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     every = docs.select("doc_id", "text_hash", F.explode(_lines(least_words)("text")).alias("l"))
-    every = checkpointed(every.select("doc_id", "text_hash", "l.*"))
+    every = stored(every.select("doc_id", "text_hash", "l.*"))
     place = F.struct("doc_id", "line_no", "text_hash")
     firsts = every.groupBy("line").agg(F.min(place).alias("first"), F.first("halves").alias("halves"))
-    firsts = checkpointed(firsts)
+    firsts = stored(firsts)
 
     # lines that share a half with another line
     keyed = firsts.select("line", F.explode("halves").alias("half"))
@@ -109,7 +109,7 @@ def repeated_lines(docs: DataFrame, least_words: int = 5) -> DataFrame:
     keys = keys.select("doc_id", "text_hash", F.explode(F.arrays_zip("numbers", "keys")).alias("k"))
     first = F.struct("doc_id", F.col("k.numbers").alias("line_no"), "text_hash")
     keys = keys.select(first.alias("first"), F.col("k.keys")[0].alias("line"), F.posexplode(F.slice("k.keys", 2, 1 << 30)).alias("at", "key"))
-    keys = checkpointed(keys)
+    keys = stored(keys)
 
     # equal but for the word at one place: all are neighbours of the earliest
     replaced = keys.groupBy("key", "at").agg(F.min("first").alias("near"), F.count("*").alias("n")).where("n > 1")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet below the checkpoint folder and read it from there: smaller than a checkpoint."""
+    place = f"{checkpoint_folder(df.sparkSession)}/{uuid.uuid4()}"
+    df.write.parquet(place)
+    return df.sparkSession.read.parquet(place)
+
+
 def running_total(df: DataFrame, group: str, order: Column, amount: str, out: str, parts: int = 4096) -> DataFrame:
     """Add ``out``: the sum of ``amount`` over the earlier rows of the row's ``group``, in ``order``.
 
