@@ -68,13 +68,11 @@ def permuted(symbols: Column, radices: Column, key: str, kind: str, back: bool)
 
 
 def _spelled(value: Column, kind: str, key: str, back: bool) -> Column:
-    """Permute letters and digits in place. Fixed: a country code, a check digit, a mail domain, signs."""
+    """Permute letters and digits in place. Fixed: a check digit, a mail domain, signs."""
 
     def form(c: Column, i: Column) -> Column:
         digits_after = F.length(F.regexp_replace(F.substring(value, i + 2, F.length(value)), r"\D", ""))
-        fixed = {
-            "mail": i + 1 >= F.instr(value, "@"), "card": digits_after == 0, "phone": digits_after == 10,
-        }[kind]
+        fixed = {"mail": i + 1 >= F.instr(value, "@"), "card": digits_after == 0, "phone": F.lit(False)}[kind]
         leading = digits_after.isin(6, 9) if kind == "phone" else F.lit(False)
         base = F.when(c.rlike("[a-z]"), ord("a")).when(c.rlike("[A-Z]"), ord("A")).when(leading, ord("2"))
         radix = F.when(c.rlike("[A-Za-z]"), 26).when(leading, 8).otherwise(10)
@@ -92,16 +90,41 @@ def _spelled(value: Column, kind: str, key: str, back: bool) -> Column:
     return bound(F.transform(F.split(value, ""), form), spell)
 
 
-def _digits(value: Column) -> Column:
-    return F.split(F.regexp_replace(value, r"\D", ""), "").cast("array<int>")
+def _only_digits(value: Column) -> Column:
+    return F.regexp_replace(value, r"\D", "")
+
+
+def _put_back(value: Column, digits: Column) -> Column:
+    """``value`` with its last digits replaced by ``digits``; signs, blanks and earlier digits stay.
+
+    So a number has one pseudonym, however it is written.
+    """
+
+    def put(c: Column, i: Column) -> Column:
+        after = F.length(_only_digits(F.substring(value, i + 2, F.length(value))))
+        new = F.substring(digits, F.length(digits) - after, F.lit(1))
+        return F.when(c.rlike("[0-9]") & (after < F.length(digits)), new).otherwise(c)
+
+    return F.array_join(F.transform(F.split(value, ""), put), "")
+
+
+def _phone(value: Column, key: str, back: bool) -> Column:
+    local = F.substring(_only_digits(value), -10, 10)
+    moved = bound(local, lambda d: _spelled(d, "phone", key, back))
+    return bound(moved, lambda d: _put_back(value, d))
 
 
 def _card(value: Column, key: str, back: bool) -> Column:
+    def digits(number: Column) -> Column:
+        return F.split(number, "").cast("array<int>")
+
     def checked(moved: Column) -> Column:
         body = F.substring(moved, F.lit(1), F.length(moved) - 1)
-        return F.concat(body, F.pmod(-luhn_sum(_digits(F.concat(body, F.lit("0")))), F.lit(10)).cast("string"))
+        return F.concat(body, F.pmod(-luhn_sum(digits(F.concat(body, F.lit("0")))), F.lit(10)).cast("string"))
 
-    return F.when(luhn_sum(_digits(value)) % 10 == 0, bound(_spelled(value, "card", key, back), checked)).otherwise(value)
+    number = _only_digits(value)
+    moved = bound(bound(number, lambda d: _spelled(d, "card", key, back)), checked)
+    return F.when(luhn_sum(digits(number)) % 10 == 0, bound(moved, lambda d: _put_back(value, d))).otherwise(value)
 
 
 def _address(value: Column, key: str, back: bool) -> Column:
@@ -126,7 +149,7 @@ def pseudonym(value: Column, key: str, back: bool = False) -> Column:
         F.when(value.contains("@"), _spelled(value, "mail", key, back))
         .when(value.rlike(f"^(?:{DATE})$"), _date(value, key, back))
         .when(value.rlike(f"^(?:{ADDRESS})$"), _address(value, key, back))
-        .when(value.rlike(f"^(?:{PHONE})$"), _spelled(value, "phone", key, back))
+        .when(value.rlike(f"^(?:{PHONE})$"), _phone(value, key, back))
         .otherwise(_card(value, key, back))
     )
 
