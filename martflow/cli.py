@@ -18,7 +18,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from martflow.plans import log_jobs, stream_audit, trade_jobs
+from martflow.plans import conversion_jobs, log_jobs, stream_audit, trade_jobs
 from martflow.session import build_session
 
 # Result layout per job: summaries by day, routed rows by target topic, dimensions by table.
@@ -46,6 +46,7 @@ BATCH_JOBS = {
             "register_window", "sku_order_window", "daily_sku_orders", "province_order_window",
             "daily_province_orders",
         ]),
+        (conversion_jobs, ["session_conversion", "payment_delay_daily", "cart_to_order_conversion"]),
         (stream_audit, ["late_row_counts"]),
     ]
     for name in names

@@ -9,7 +9,7 @@ landing in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.time import utc_date_of_ms
@@ -23,15 +23,10 @@ START_FIELDS = ["entry", "loading_time", "open_ad_id", "open_ad_ms", "open_ad_sk
 PAGE_COLUMNS = [*MESSAGE_ID, *COMMON_FIELDS, *PAGE_FIELDS, "ts"]
 
 
-def flat_records(valid: DataFrame, extra: list | None = None) -> DataFrame:
-    """One row per valid message with its device context, page fields and ``has_start``.
-
-    Every log job starts from this table; column pruning keeps only what a job reads, and all of
-    its branches (first visits, page views, facts) share the one parse and de-duplication.
-    """
+def _flat(valid: DataFrame, extra: list | None = None) -> DataFrame:
     common = F.col("common")
     page = F.col("page")
-    cols = [
+    return valid.select(
         *MESSAGE_ID,
         "arrival_time",
         F.col("start").isNotNull().alias("has_start"),
@@ -39,8 +34,24 @@ def flat_records(valid: DataFrame, extra: list | None = None) -> DataFrame:
         *[page[f].alias(f) for f in PAGE_FIELDS],
         "ts",
         *(extra or []),
-    ]
-    return fence(one_per_message(valid.select(*cols)))
+    )
+
+
+def flat_records(valid: DataFrame, extra: list | None = None) -> DataFrame:
+    """One row per valid message with its device context, page fields and ``has_start``.
+
+    Jobs that read the log in several branches (first visits, page views, facts) start from this
+    table, so the branches share the one parse and de-duplication.
+    """
+    return fence(one_per_message(_flat(valid, extra)))
+
+
+def chosen_views(valid: DataFrame, keep: Column, columns: list[str]) -> DataFrame:
+    """The page views that meet ``keep``, one per message, with ``columns`` beside the message id.
+
+    Rows and columns are chosen before the de-duplication, so it shuffles only what the job reads.
+    """
+    return one_per_message(page_records(_flat(valid)).filter(keep).select(*MESSAGE_ID, *columns))
 
 
 def first_visits(records: DataFrame) -> DataFrame:

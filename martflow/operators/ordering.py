@@ -41,6 +41,8 @@ def previous_value(
     """
     bucket = "_bucket"
     df = df.withColumn(bucket, arrival_bucket(bucket_seconds)).withColumn("_ord", order)
+    # rows that come partitioned by key alone would satisfy the window and leave a hot key in one task
+    df = df.repartition(*keys, bucket)
     w_in = Window.partitionBy(*keys, bucket).orderBy("_ord")
     flagged = df.withColumn("_prev_in", F.lag(value).over(w_in)).withColumn(
         "_first_in", F.row_number().over(w_in) == 1

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.functions import segment
@@ -81,10 +81,8 @@ def keyword_tokens(spark: SparkSession, input_dir: str) -> DataFrame:
     """One row per token of each search phrase; a phrase without tokens gives one null keyword."""
     words = spark.read.parquet(table_path(input_dir, "segment_words"))
     pattern = segment.token_pattern(segment.dictionary_words(words))
-    views = _page_views(spark, input_dir, repair=False)
-    searches = views.filter(
-        (F.col("last_page_id") == "search") & (F.col("item_type") == "keyword") & F.col("item").isNotNull()
-    )
+    phrase = (F.col("last_page_id") == "search") & (F.col("item_type") == "keyword") & F.col("item").isNotNull()
+    searches = L.chosen_views(_valid(spark, input_dir), phrase, ["item", "ts"])
     exploded = searches.select(
         *MESSAGE_ID, "ts", F.posexplode_outer(segment.tokens(F.col("item"), pattern)).alias("pos", "keyword")
     )
@@ -142,9 +140,9 @@ def daily_traffic_by_channel(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def home_detail_window(spark: SparkSession, input_dir: str) -> DataFrame:
     """Daily first visitors of the home page and of product detail pages, per 10-second window."""
-    views = _page_views(spark, input_dir, repair=False).filter(F.col("page_id").isin("home", "good_detail"))
-    flagged = first_of_day(views.select(*MESSAGE_ID, "arrival_time", "mid", "page_id", "ts"), ["mid", "page_id"],
-                           utc_date_of_ms("ts"), "uv")
+    wanted = F.col("page_id").isin("home", "good_detail")
+    views = L.chosen_views(_valid(spark, input_dir), wanted, ["arrival_time", "mid", "page_id", "ts"])
+    flagged = first_of_day(views, ["mid", "page_id"], utc_date_of_ms("ts"), "uv")
     counted = flagged.filter(F.col("uv") == 1)
     return tumbling(
         counted,
@@ -164,9 +162,17 @@ def _logins(views: DataFrame) -> DataFrame:
     return login_flags(rows)
 
 
+def _signed_in(spark: SparkSession, input_dir: str, keep: Column | None = None) -> DataFrame:
+    """Page views of signed-in users, of those that meet ``keep``."""
+    signed_in = F.col("uid").isNotNull()
+    return L.chosen_views(
+        _valid(spark, input_dir), signed_in if keep is None else signed_in & keep, ["arrival_time", "uid", "ts"]
+    )
+
+
 def user_daily_logins(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each signed-in user's first login of every day, flagged when returning after over a week."""
-    kept = _logins(_page_views(spark, input_dir, repair=False))
+    kept = _logins(_signed_in(spark, input_dir))
     return kept.select(*MESSAGE_ID, "uid", "login_date", "ts", "back")
 
 
@@ -180,14 +186,13 @@ def _login_summary(kept: DataFrame) -> DataFrame:
 
 
 def login_window(spark: SparkSession, input_dir: str) -> DataFrame:
-    return _login_summary(_logins(_page_views(spark, input_dir, repair=False)))
+    return _login_summary(_logins(_signed_in(spark, input_dir)))
 
 
 def login_window_entry_only(spark: SparkSession, input_dir: str) -> DataFrame:
     """Login summary over entry views only: session starts or views coming from the login page."""
-    views = _page_views(spark, input_dir, repair=False)
-    entry = views.filter(F.col("last_page_id").isNull() | (F.col("last_page_id") == "login"))
-    return _login_summary(_logins(entry))
+    entry = F.col("last_page_id").isNull() | (F.col("last_page_id") == "login")
+    return _login_summary(_logins(_signed_in(spark, input_dir, entry)))
 
 
 def daily_unique_visitors_approx(spark: SparkSession, input_dir: str, lg_config_k: int = 14) -> DataFrame:

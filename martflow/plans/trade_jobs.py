@@ -26,7 +26,7 @@ ORDER_TABLES = ("order_detail", "order_info", "order_detail_activity", "order_de
 SKU_TABLES = ("sku_info", "spu_info", "base_trademark", "base_category1", "base_category2", "base_category3")
 
 
-def _shop(spark: SparkSession, input_dir: str, *tables: str) -> DataFrame:
+def business_changes(spark: SparkSession, input_dir: str, *tables: str) -> DataFrame:
     """Changes of some business tables (all if none is named) once each.
 
     Tables are chosen before the de-duplication, so it shuffles only what the job reads; every branch
@@ -75,21 +75,21 @@ def base_db_route(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def comment_facts(spark: SparkSession, input_dir: str) -> DataFrame:
-    shop = _shop(spark, input_dir, "comment_info", "base_dic")
+    shop = business_changes(spark, input_dir, "comment_info", "base_dic")
     dic = D.dictionary(D.dim_sync(spark, input_dir, changes=shop))
     return T.comments(shop, dic)
 
 
 def cart_add_facts(spark: SparkSession, input_dir: str) -> DataFrame:
-    return T.cart_additions(_shop(spark, input_dir, "cart_info")).select(*T.CART_COLUMNS)
+    return T.cart_additions(business_changes(spark, input_dir, "cart_info")).select(*T.CART_COLUMNS)
 
 
 def successful_payments(spark: SparkSession, input_dir: str) -> DataFrame:
-    return T.successful_payments(_shop(spark, input_dir, "payment_info"))
+    return T.successful_payments(business_changes(spark, input_dir, "payment_info"))
 
 
 def _order_versions(spark: SparkSession, input_dir: str) -> DataFrame:
-    return T.order_detail_versions(_shop(spark, input_dir, *ORDER_TABLES))
+    return T.order_detail_versions(business_changes(spark, input_dir, *ORDER_TABLES))
 
 
 def order_detail_facts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def order_detail_amount_deltas(spark: SparkSession, input_dir: str) -> DataFrame
 
 
 def _paid(spark: SparkSession, input_dir: str, lower_s: int, upper_s: int) -> DataFrame:
-    shop = _shop(spark, input_dir, *ORDER_TABLES, "payment_info", "base_dic")
+    shop = business_changes(spark, input_dir, *ORDER_TABLES, "payment_info", "base_dic")
     details = T.latest_order_details(T.order_detail_versions(shop))
     payments = T.successful_payments(shop, keep_arrival=True)
     dic = D.dictionary(D.dim_sync(spark, input_dir, changes=shop))
@@ -120,7 +120,7 @@ def payment_success_swapped_bounds(spark: SparkSession, input_dir: str) -> DataF
 
 
 def _daily_cart_users(spark: SparkSession, input_dir: str) -> DataFrame:
-    adds = T.cart_additions(_shop(spark, input_dir, "cart_info")).filter(F.col("user_id").isNotNull())
+    adds = T.cart_additions(business_changes(spark, input_dir, "cart_info")).filter(F.col("user_id").isNotNull())
     adds = adds.select(*MESSAGE_ID, "arrival_time", "user_id", "ts", utc_date_of_seconds("ts").alias("cart_date"))
     return first_of_day(adds, ["user_id"], F.col("cart_date"), "first").filter(F.col("first") == 1)
 
@@ -167,25 +167,25 @@ def _sku_sums() -> list:
 
 
 def _sku_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    lines = T.latest_order_details(T.order_detail_versions(_shop(spark, input_dir, *ORDER_TABLES, *SKU_TABLES)))
+    lines = T.latest_order_details(T.order_detail_versions(business_changes(spark, input_dir, *ORDER_TABLES, *SKU_TABLES)))
     return lines.filter(F.col("sku_id").isNotNull() & F.col("ts").isNotNull())
 
 
 def sku_order_window(spark: SparkSession, input_dir: str) -> DataFrame:
     """Order amounts per SKU per 10-second window; names are looked up after aggregating."""
     sums = tumbling(_sku_lines(spark, input_dir), F.col("ts") * 1000, ["sku_id"], _sku_sums())
-    names = D.sku_dimension_wide(spark, input_dir, changes=_shop(spark, input_dir, *ORDER_TABLES, *SKU_TABLES))
+    names = D.sku_dimension_wide(spark, input_dir, changes=business_changes(spark, input_dir, *ORDER_TABLES, *SKU_TABLES))
     return sums.join(names, "sku_id", "left").select("stt", "edt", "cur_date", "sku_id", *SKU_NAME_COLUMNS, *SKU_SUMS)
 
 
 def daily_sku_orders(spark: SparkSession, input_dir: str) -> DataFrame:
     sums = daily(_sku_lines(spark, input_dir), utc_date_of_seconds("ts").alias("order_date"), ["sku_id"], _sku_sums())
-    names = D.sku_dimension_wide(spark, input_dir, changes=_shop(spark, input_dir, *ORDER_TABLES, *SKU_TABLES))
+    names = D.sku_dimension_wide(spark, input_dir, changes=business_changes(spark, input_dir, *ORDER_TABLES, *SKU_TABLES))
     return sums.join(names, "sku_id", "left").select("order_date", "sku_id", *SKU_NAME_COLUMNS, *SKU_SUMS)
 
 
 def _province_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    shop = _shop(spark, input_dir, *ORDER_TABLES, "base_province")
+    shop = business_changes(spark, input_dir, *ORDER_TABLES, "base_province")
     lines = T.latest_order_details(T.order_detail_versions(shop))
     return lines.filter(F.col("order_id").isNotNull() & F.col("province_id").isNotNull() & F.col("ts").isNotNull())
 
@@ -200,7 +200,7 @@ def _province_sums() -> list:
 
 def province_order_window(spark: SparkSession, input_dir: str) -> DataFrame:
     sums = tumbling(_province_lines(spark, input_dir), F.col("ts") * 1000, ["province_id"], _province_sums())
-    names = D.provinces(D.dim_sync(spark, input_dir, changes=_shop(spark, input_dir, *ORDER_TABLES, "base_province")))
+    names = D.provinces(D.dim_sync(spark, input_dir, changes=business_changes(spark, input_dir, *ORDER_TABLES, "base_province")))
     return sums.join(names, "province_id", "left").select(
         "stt", "edt", "cur_date", "province_id", "province_name", "order_count", "order_amount"
     )
@@ -209,7 +209,7 @@ def province_order_window(spark: SparkSession, input_dir: str) -> DataFrame:
 def daily_province_orders(spark: SparkSession, input_dir: str) -> DataFrame:
     sums = daily(_province_lines(spark, input_dir), utc_date_of_seconds("ts").alias("order_date"), ["province_id"],
                  _province_sums())
-    names = D.provinces(D.dim_sync(spark, input_dir, changes=_shop(spark, input_dir, *ORDER_TABLES, "base_province")))
+    names = D.provinces(D.dim_sync(spark, input_dir, changes=business_changes(spark, input_dir, *ORDER_TABLES, "base_province")))
     return sums.join(names, "province_id", "left").select(
         "order_date", "province_id", "province_name", "order_count", "order_amount"
     )
@@ -217,7 +217,7 @@ def daily_province_orders(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def stream_inputs(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
     """Per streaming trade summary, its input rows with ``arrival_time`` and ``event_ms``."""
-    shop = _shop(spark, input_dir)
+    shop = business_changes(spark, input_dir)
     routed = route_fact_changes(_changes(spark, input_dir), R.fact_rule_versions(spark, input_dir), dedupe=False)
     regs = routed.filter(F.col("sink_table") == "dwd_user_register").join(
         one_per_message(_changes(spark, input_dir).select(*MESSAGE_ID, "arrival_time")), MESSAGE_ID

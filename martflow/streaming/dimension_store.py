@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +32,10 @@ class DimensionStore:
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits/*")
-        except Exception:  # no commit yet
-            return None
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None  # no commit yet
 
     def last_commit(self):
         commits = self._commits()
@@ -48,34 +51,40 @@ class DimensionStore:
         return self.spark.read.schema(ROW_SCHEMA).parquet(last.snapshot)
 
     def commit(self, batch_id: int, rows: DataFrame, high_water_us: int) -> None:
-        snapshot = f"{self.root}/snapshot-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        # every attempt has its own names, so one that was cut off is not in the way of the next
+        attempt = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        snapshot = f"{self.root}/snapshot-{attempt}"
         rows.write.parquet(snapshot)
         record = self.spark.createDataFrame([(batch_id, snapshot, high_water_us)], COMMIT_SCHEMA)
-        record.coalesce(1).write.json(f"{self.root}/_commits/{batch_id:012d}")
+        record.coalesce(1).write.json(f"{self.root}/_commits/{attempt}")
+
 
+def fold_batch(store: DimensionStore, batch: DataFrame, batch_id: int, rules_dir: str, null_overwrites: bool = False) -> None:
+    """Apply one micro-batch of raw change messages to the store, by the rules as they are now.
 
-def fold_batch(store: DimensionStore, batch: DataFrame, batch_id: int, versions: DataFrame, resets: DataFrame,
-               null_overwrites: bool = False) -> None:
-    """Apply one micro-batch of raw change messages to the store."""
+    Any change of the business database moves time on, so a rule change takes effect even while its
+    own table is quiet.
+    """
     last = store.last_commit()
     if last is not None and last.batch_id >= batch_id:
         return
     prev_hw = last.high_water_us if last is not None else None
-    changes = shop_changes(parse_changes(batch))
-    changes = changes.filter(~F.col("type").isin(*MARKER_TYPES) & (F.size("data") > 0))
-    routed = one_per_message(route_dim_changes(changes, versions)).cache()
-    high = routed.agg(F.max(F.unix_micros("arrival_time"))).first()[0]
+    every = shop_changes(parse_changes(batch)).persist()
+    high = every.agg(F.max(F.unix_micros("arrival_time"))).first()[0]
     if high is None:
-        routed.unpersist()
+        every.unpersist()
         return
+    changes = every.filter(~F.col("type").isin(*MARKER_TYPES) & (F.size("data") > 0))
+    routed = one_per_message(route_dim_changes(changes, R.dim_rule_versions(store.spark, rules_dir)))
+    resets = R.dim_table_resets(store.spark, rules_dir)
     due = resets.withColumn("reset_us", F.col("ts_ms") * 1000).filter(F.col("reset_us") <= high)
     if prev_hw is not None:
         due = due.filter(F.col("reset_us") > prev_hw)
     due = due.groupBy("sink_table").agg(F.max("reset_us").alias("reset_us"))
-    kept = routed.join(F.broadcast(due), "sink_table", "left").filter(
+    kept = routed.join(due, "sink_table", "left").filter(
         F.col("reset_us").isNull() | (F.unix_micros("arrival_time") >= F.col("reset_us"))
     ).drop("reset_us")
-    stored = store.current().join(F.broadcast(due.select("sink_table")), "sink_table", "left_anti")
+    stored = store.current().join(due.select("sink_table"), "sink_table", "left_anti")
     as_changes = stored.select(
         F.lit(-1).alias("topic_partition"), F.lit(-1).cast("bigint").alias("topic_offset"),
         F.timestamp_micros(F.lit(0)).alias("arrival_time"), F.lit("insert").alias("type"),
@@ -83,19 +92,16 @@ def fold_batch(store: DimensionStore, batch: DataFrame, batch_id: int, versions:
     )
     merged = apply_dim_changes(as_changes.unionByName(kept), null_overwrites)
     store.commit(batch_id, merged, max(high, prev_hw or high))
-    routed.unpersist()
+    every.unpersist()
 
 
 def dim_sync_stream(changes_raw: DataFrame, store_root: str, rules_dir: str, checkpoint: str,
                     trigger: dict | None = None, null_overwrites: bool = False):
-    """Start the streaming dimension sync; rules are read before the first change."""
-    spark = changes_raw.sparkSession
-    versions = R.dim_rule_versions(spark, rules_dir).cache()
-    resets = R.dim_table_resets(spark, rules_dir).cache()
-    store = DimensionStore(spark, store_root)
+    """Start the streaming dimension sync; every micro-batch reads the rules again."""
+    store = DimensionStore(changes_raw.sparkSession, store_root)
     return (
         changes_raw.writeStream.foreachBatch(
-            lambda df, batch_id: fold_batch(store, df, batch_id, versions, resets, null_overwrites)
+            lambda df, batch_id: fold_batch(store, df, batch_id, rules_dir, null_overwrites)
         )
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "5 seconds"}))

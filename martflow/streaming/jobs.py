@@ -27,12 +27,11 @@ from martflow.sources.app_log import parse_app_log, valid_records
 from martflow.sources.change_feed import change_rejects, parse_changes, shop_changes
 from martflow.sources.topics import MESSAGE_ID
 from martflow.streaming import state as state_module
-from martflow.streaming.state import AmountDeltas, FirstVisitDay, PreviousDay
+from martflow.streaming.state import OFFSETS_PER_BLOCK, AmountDeltas, FirstVisitDay, PreviousDay, UnseenMessages
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 LATENESS = "5 seconds"
 WINDOW = "10 seconds"
-COPY_HORIZON = "10 minutes"  # copies of a landed batch arrive together; keep ids this long
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -56,8 +55,11 @@ def append_to_parquet(df: DataFrame, sink: str, checkpoint: str, partition_by: l
 
 
 def once_per_message(stream: DataFrame) -> DataFrame:
-    """Drop copies of a message (they arrive together) with bounded state."""
-    return stream.withWatermark("arrival_time", COPY_HORIZON).dropDuplicatesWithinWatermark(MESSAGE_ID)
+    """Every message once, however far apart its copies land; no message is too old to pass."""
+    block = F.floor(F.col("topic_offset") / OFFSETS_PER_BLOCK).cast("bigint")
+    return stream.withColumn("offset_block", block).groupBy("topic_partition", "offset_block").transformWithStateInPandas(
+        UnseenMessages(), outputStructType=stream.schema, outputMode="Append", timeMode="None"
+    )
 
 
 def _day_of_ms(ms: str) -> F.Column:
@@ -83,8 +85,8 @@ def base_db_route_stream(changes_raw: DataFrame, fact_versions: DataFrame) -> Da
 # ---------------------------------------------------------------- behaviour log
 
 def _records(log_raw: DataFrame, extra: list | None = None, sections: list[str] | None = None) -> DataFrame:
-    """Flat valid records (copies kept; keyed processors drop them)."""
-    valid = valid_records(parse_app_log(log_raw, sections or []))
+    """Flat valid records, one per message."""
+    valid = valid_records(parse_app_log(once_per_message(log_raw), sections or []))
     common, page = F.col("common"), F.col("page")
     return valid.select(
         *MESSAGE_ID, "arrival_time", F.col("start").isNotNull().alias("has_start"),
@@ -164,7 +166,7 @@ def keyword_window_stream(log_raw: DataFrame, words: DataFrame) -> DataFrame:
     searches = views.filter(
         (F.col("last_page_id") == "search") & (F.col("item_type") == "keyword") & F.col("item").isNotNull()
     ).withColumn("event_time", F.timestamp_millis("ts"))
-    kept = searches.withWatermark("event_time", LATENESS).dropDuplicatesWithinWatermark(MESSAGE_ID)
+    kept = searches.withWatermark("event_time", LATENESS)
     tokens = kept.select("event_time", F.explode_outer(segment.tokens(F.col("item"), pattern)).alias("keyword"))
     counted = tokens.groupBy(F.window("event_time", WINDOW), "keyword").agg(F.count(F.lit(1)).alias("keyword_count"))
     return _labelled(counted, ["keyword"], ["keyword_count"])
@@ -238,7 +240,7 @@ def register_window_stream(changes_raw: DataFrame, fact_versions: DataFrame) ->
 
 
 def cart_user_window_stream(changes_raw: DataFrame) -> DataFrame:
-    adds = T.cart_additions(shop_changes(parse_changes(changes_raw)), dedupe=False)
+    adds = T.cart_additions(shop_changes(parse_changes(once_per_message(changes_raw))), dedupe=False)
     adds = adds.filter(F.col("user_id").isNotNull()).select(
         *MESSAGE_ID, "arrival_time", "user_id", "ts", F.floor(F.col("ts") / 86_400).cast("int").alias("day"),
         F.timestamp_seconds("ts").alias("event_time"),

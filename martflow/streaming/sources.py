@@ -18,13 +18,16 @@ def landed_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: i
 
 
 def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str, **options: str) -> DataFrame:
-    """A Kafka topic from the earliest offset, in the landed-topic shape (null values kept)."""
+    """A Kafka topic from the earliest offset, in the landed-topic shape (null values kept).
+
+    The stream stops when Kafka has deleted messages that it has not read yet; the option
+    ``failOnDataLoss="false"`` lets it go on without them.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
-        .option("failOnDataLoss", "false")
     )
     for k, v in options.items():
         reader = reader.option(k, v)

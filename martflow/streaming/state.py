@@ -11,9 +11,10 @@ from collections.abc import Iterator
 
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import DecimalType, IntegerType, StructField, StructType
+from pyspark.sql.types import BinaryType, DecimalType, IntegerType, StructField, StructType
 
 ORDER = ["arrival_time", "topic_partition", "topic_offset"]
 IDS = ["topic_partition", "topic_offset"]
@@ -24,6 +25,32 @@ def _rows(chunks: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return pdf.drop_duplicates(IDS).sort_values(ORDER, kind="stable").reset_index(drop=True)
 
 
+OFFSETS_PER_BLOCK = 4096
+
+
+class UnseenMessages(StatefulProcessor):
+    """Passes every message on once. A key is a block of offsets of one topic partition, and its state
+    is one bit per offset, so a copy is known however much later it lands."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getValueState("seen", StructType([StructField("bits", BinaryType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        if self.seen.exists():
+            seen = np.unpackbits(np.frombuffer(self.seen.get()[0], np.uint8))
+        else:
+            seen = np.zeros(OFFSETS_PER_BLOCK, np.uint8)
+        for pdf in rows:
+            at = pdf["topic_offset"].to_numpy() % OFFSETS_PER_BLOCK
+            new = (seen[at] == 0) & ~pdf["topic_offset"].duplicated().to_numpy()
+            seen[at] = 1
+            yield pdf[new].drop(columns="offset_block")
+        self.seen.update((np.packbits(seen).tobytes(),))
+
+    def close(self) -> None:
+        pass
+
+
 class PreviousDay(StatefulProcessor):
     """Adds ``prev_day``: the ``day`` (int, days since epoch) of the key's previous row, or null."""
 
