@@ -97,6 +97,5 @@ def repeated_document_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log10 probability by a suffix tree of the four fifths that are not held out."""
-    docs = documents(spark, folder)
-    scores = text_scores(docs, docs.where(~held_out(5)))
+    scores = text_scores(documents(spark, folder), ~held_out(5))
     return scores.select("doc_id", held_out(5).alias("held_out"), *scores.columns[1:])

@@ -1,9 +1,12 @@
 """Language-model scores by a probabilistic suffix tree over the symbols of a text.
 
 A text is its words in lower case, parted by one blank, with an end sign. The tree holds contexts of up
-to five symbols. A context stays if it is frequent enough and its next-symbol distribution diverges
-from that of the context one symbol shorter; what it has seen too rarely it leaves to that one. A
-symbol's probability comes from the longest context in the tree that the text has before it.
+to five symbols. A context stays if its next-symbol distribution diverges from that of the context one
+symbol shorter; what it has seen too rarely it leaves to that one. A symbol's probability comes from
+the longest context in the tree that the text has before it.
+
+The tree is a table that grows with the corpus. Texts look up its frequent codes in place and all
+others by a join; the same holds for the words of the base score.
 """
 
 from __future__ import annotations
@@ -12,7 +15,8 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow.llm import texts
@@ -20,6 +24,7 @@ from martflow.llm.sharing import checkpointed
 
 DEPTH = 5
 SLICE_BYTES = 4 << 20
+MOST_KEYS = 4_000_000
 
 
 def symbols(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -38,7 +43,7 @@ def symbols(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def counted(keys_of: Callable[[pa.Array], np.ndarray]):
-    """A mapInArrow function: how often each key occurs in the texts of a partition."""
+    """A mapInArrow function over (text, teaches): how often each key occurs in a partition's texts."""
 
     def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         keys, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
@@ -47,131 +52,143 @@ def counted(keys_of: Callable[[pa.Array], np.ndarray]):
         first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
         return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
+    def batch_of(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        columns = [pa.array(keys.view(np.int64)), pa.array(counts[:, 0]), pa.array(counts[:, 1])]
+        return pa.RecordBatch.from_arrays(columns, ["key", "n", "seen"])
+
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
-            for part in texts.slices(batch.column(0), SLICE_BYTES):
-                parts.append(np.unique(keys_of(part), return_counts=True))
-                if len(parts) == 8:
-                    parts = [merged(parts)]
+            for teaches in (True, False):
+                for part in texts.slices(batch.column(0).filter(pc.equal(batch.column(1), teaches)), SLICE_BYTES):
+                    keys, seen = np.unique(keys_of(part), return_counts=True)
+                    parts.append((keys, np.stack([seen * teaches, seen], axis=1)))
+                    if len(parts) == 8:
+                        parts = [merged(parts)]
+                        if len(parts[0][0]) > MOST_KEYS:
+                            yield batch_of(*parts.pop())
         if parts:
-            keys, counts = merged(parts)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
+            yield batch_of(*merged(parts))
 
     return count
 
 
 def key_counts(docs: DataFrame, keys_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    found = docs.select("text").mapInArrow(counted(keys_of), "key bigint, n bigint")
-    return found.groupBy("key").agg(F.sum("n").alias("n"))
-
-
-class SuffixTree:
-    """Contexts and their next symbols by depth: what each adds to, and leaves to, the shorter context."""
-
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]], least_gain: float):
-        self.levels = []
-        for codes, counts, contexts, totals in levels:
-            at = np.searchsorted(contexts, codes >> np.uint64(8))
-            # the more different symbols a context has seen, the more it leaves to the shorter one
-            share = counts / (totals + np.bincount(at, minlength=len(contexts)))[at]
-            left = 1 - np.bincount(at, share, len(contexts))
-            shorter = self.probabilities(codes)
-            gain = np.bincount(at, counts * np.log((share + left[at] * shorter) / shorter), len(contexts))
-            stays = gain >= least_gain
-            self.levels.append((codes[stays[at]], share[stays[at]], contexts[stays], left[stays]))
-
-    def probabilities(self, codes: np.ndarray) -> np.ndarray:
-        """The probability of each code's last symbol after the symbols before it."""
-        found = np.full(len(codes), 1 / 256)
-        for depth, (known, share, contexts, left) in enumerate(self.levels):
-            if len(contexts):
-                own = codes & np.uint64((1 << 8 * (depth + 1)) - 1)
-                context = own >> np.uint64(8)
-                at = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
-                there = np.flatnonzero(contexts[at] == context)
-                own = own[there]
-                entry = np.minimum(np.searchsorted(known, own), len(known) - 1)
-                found[there] = found[there] * left[at[there]] + np.where(known[entry] == own, share[entry], 0)
-        return found
-
-
-def learned_tree(docs: DataFrame, least_share: float = 1e-7, least_gain: float = 3.0) -> SuffixTree:
-    """The tree of all ``docs`` (text). Contexts and entries with less than ``least_share`` of all symbols
-    are left out, so each depth has at most 1 / ``least_share`` of them, however large the corpus."""
-    grams = checkpointed(key_counts(docs, lambda part: symbols(part)[0]))
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    least = max(1.0, total * least_share)
-    levels = []
-    for depth in range(DEPTH + 1):
-        own = F.col("key").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1))
-        entries = grams.groupBy(own.alias("key")).agg(F.sum("n").alias("n"))
-        contexts = entries.groupBy(F.shiftright("key", 8).alias("key")).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        both = []
-        for table in (entries.where(F.col("n") >= least), contexts):
-            table = table.toArrow()
-            keys, counts = table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()
-            order = np.argsort(keys)
-            both += [keys[order], counts[order]]
-        levels.append(tuple(both))
-    return SuffixTree(levels, least_gain)
+    """Every key with ``n``, how often it occurs in texts that teach, and ``seen``, how often in all."""
+    found = docs.select("text", "teaches").mapInArrow(counted(keys_of), "key bigint, n bigint, seen bigint")
+    return found.groupBy("key").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
 
 
-def text_scores(docs: DataFrame, known: DataFrame, head_share: float = 1e-6) -> DataFrame:
-    """Scores of every row of ``docs`` (doc_id, text) by what ``known`` (text) teaches.
+def code_probabilities(codes: DataFrame, least_gain: float) -> DataFrame:
+    """The probability ``p`` of the last symbol of every code after the symbols before it.
+
+    ``codes`` has key, n and seen. The tree grows by one symbol at a time. Codes that no text taught
+    have n = 0: they add nothing to their context and get what it leaves to the shorter one. A context
+    has at most 256 next symbols, so no window holds more rows.
+    """
+    level = None
+    for depth in range(DEPTH + 1):
+        own = F.col("key").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1))
+        grown = codes.groupBy(own.alias("key")).agg(F.sum("n").alias("n"), F.sum("seen").alias("seen"))
+        if level is None:
+            grown = grown.withColumn("shorter", F.lit(1 / 256))
+        else:
+            level = level.select(F.col("key").alias("suffix"), F.col("p").alias("shorter"))
+            grown = grown.join(level, F.col("key").bitwiseAND(F.lit((1 << 8 * depth) - 1)) == F.col("suffix"))
+        context = Window.partitionBy(F.shiftright("key", 8))
+        # the more different symbols a context has seen, the more it leaves to the shorter one
+        kinds, total = F.count_if(F.col("n") > 0).over(context), F.sum("n").over(context)
+        grown = grown.withColumns({"kinds": kinds, "total": total})
+        mixed = (F.col("n") + F.col("kinds") * F.col("shorter")) / F.nullif(F.col("total") + F.col("kinds"), F.lit(0))
+        grown = grown.withColumn("mixed", mixed)
+        gain = F.sum(F.col("n") * F.ln(F.col("mixed") / F.col("shorter"))).over(context)
+        grown = grown.withColumn("p", F.when(gain >= least_gain, F.col("mixed")).otherwise(F.col("shorter")))
+        level = checkpointed(grown.select("key", "seen", "p"))
+    return level
+
+
+def places(keys: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Where each code stands in the sorted ``keys``; -1 if it isn't there."""
+    unique, back = np.unique(codes.view(np.int64), return_inverse=True)
+    at = np.searchsorted(keys, unique)
+    there = at < len(keys)
+    there[there] = keys[at[there]] == unique[there]
+    return np.where(there, at, -1)[back]
+
+
+def sums(values: np.ndarray, first: np.ndarray) -> pa.Array:
+    return pa.array(np.diff(np.concatenate([[0], np.cumsum(values)])[first]))
+
+
+def missing(codes: np.ndarray, at: np.ndarray, first: np.ndarray) -> pa.Array:
+    """Each text's codes that have no place."""
+    offsets = np.concatenate([[0], np.cumsum(at < 0)])[first].astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.array(codes.view(np.int64)[at < 0]))
+
+
+def text_scores(docs: DataFrame, teaches: Column, least_gain: float = 3.0, head_share: float = 2e-7) -> DataFrame:
+    """Scores of every row of ``docs`` (doc_id, text) by what those rows teach for which ``teaches`` is true.
 
     ``score`` is the log10 probability of the text. ``base_score`` is that of its words and end sign
-    taken one by one, by smoothed frequency; ``n_known`` of the ``n_tokens`` occur in ``known``, which
-    has ``train_tokens``. Null texts count as empty. Rows that repeat are scored one by one; other
-    columns are ignored.
+    taken one by one, by smoothed frequency; ``n_known`` of the ``n_tokens`` occur in the texts that
+    teach, which have ``train_tokens``. Null texts count as empty. Rows that repeat are scored one by
+    one; other columns are ignored.
+
+    Words and codes with at least ``head_share`` of all occurrences are broadcast: at most
+    1 / ``head_share`` of each, however large the corpus.
     """
-    context = docs.sparkSession.sparkContext
-    words = checkpointed(key_counts(known, lambda part: texts.word_hashes(part)[0]))
-    ends = known.count()
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    docs = docs.select("doc_id", "text", F.coalesce(teaches, F.lit(False)).alias("teaches"))
+    words = checkpointed(key_counts(docs, lambda part: texts.word_hashes(part)[0]))
+    codes = checkpointed(key_counts(docs, lambda part: symbols(part)[0]))
+    chances = code_probabilities(codes, least_gain)
+    ends = docs.agg(F.count_if("teaches")).first()[0]
+    total, distinct, seen = words.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0), F.coalesce(F.sum("seen"), F.lit(0))
+    ).first()
     total, distinct = total + ends, distinct + (ends > 0)
-    # frequent words, at most 1 / head_share of them, are looked up in place; all others by a join
-    often = F.col("n") >= max(1.0, total * head_share)
-    head = words.where(often).toArrow().sort_by("key")
-    shared = context.broadcast((head["key"].to_numpy(), head["n"].to_numpy(), learned_tree(known)))
+    often = F.col("seen") >= seen * head_share
+    often_code = F.col("seen") >= (codes.agg(F.sum("seen")).first()[0] or 0) * head_share
+    head = words.where(often).select("key", "n").toArrow().sort_by("key")
+    head_codes = chances.where(often_code).select("key", F.log10("p").alias("p")).toArrow().sort_by("key")
+    shared = docs.sparkSession.sparkContext.broadcast(
+        tuple(table[name].to_numpy() for table, name in ((head, "key"), (head, "n"), (head_codes, "key"), (head_codes, "p")))
+    )
 
-    @F.arrow_udf("struct<n_tokens:bigint,n_head:bigint,head:double,score:double,tail:array<bigint>>")
+    @F.arrow_udf(
+        "struct<n_tokens:bigint,known:bigint,base:double,score:double,rare_words:array<bigint>,rare_codes:array<bigint>>"
+    )
     def scored(column: pa.Array) -> pa.Array:
-        keys, counts, tree = shared.value
-        logs = np.log10(counts + 0.5)
+        word_keys, counts, code_keys, logs = shared.value
+        # a code without a place takes the last value, zero
+        known, base, logs = np.append(counts > 0, False), np.append(np.log10(counts + 0.5), 0), np.append(logs, 0)
         out = []
         for part in texts.slices(column, SLICE_BYTES):
-            codes, bounds = symbols(part)
-            distinct, back = np.unique(codes, return_inverse=True)
-            scores = np.add.reduceat(np.log10(tree.probabilities(distinct))[back], bounds[:-1])
             hashes, first = texts.word_hashes(part)
-            unique, back = np.unique(hashes.view(np.int64), return_inverse=True)
-            at = np.minimum(np.searchsorted(keys, unique), max(0, len(keys) - 1))
-            inside = keys[at] == unique if len(keys) else np.zeros(len(unique), bool)
-            value = np.where(inside, logs[at], 0.0)[back] if len(keys) else np.zeros(len(back))
-            inside = inside[back]
-            sums = np.concatenate([[0.0], np.cumsum(value)])[first]
-            tails = np.concatenate([[0], np.cumsum(~inside)])[first]
+            found, bounds = symbols(part)
+            word_at, code_at = places(word_keys, hashes), places(code_keys, found)
             out.append(pa.StructArray.from_arrays(
                 [
-                    pa.array(np.diff(first) + 1), pa.array(np.diff(first) - np.diff(tails)), pa.array(np.diff(sums)),
-                    pa.array(scores), pa.ListArray.from_arrays(pa.array(tails.astype(np.int32)), pa.array(unique[back][~inside])),
+                    pa.array(np.diff(first) + 1), sums(known[word_at].astype(np.int64), first), sums(base[word_at], first),
+                    sums(logs[code_at], bounds), missing(hashes, word_at, first), missing(found, code_at, bounds),
                 ],
-                ["n_tokens", "n_head", "head", "score", "tail"],
+                ["n_tokens", "known", "base", "score", "rare_words", "rare_codes"],
             ))
         return pa.concat_arrays(out)
 
     rows = docs.select("doc_id", scored("text").alias("s")).select("doc_id", "s.*")
     rows = checkpointed(rows.withColumn("row", F.monotonically_increasing_id()))
-    tail = rows.select("row", F.explode("tail").alias("key")).join(words.where(~often), "key", "left")
-    tail = tail.groupBy("row").agg(
-        F.count("n").alias("n_tail"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("tail_sum")
+    rare_words = rows.select("row", F.explode("rare_words").alias("key")).join(words.where(~often), "key").groupBy("row").agg(
+        F.count_if(F.col("n") > 0).alias("more_known"), F.sum(F.log10(F.col("n") + 0.5)).alias("more_base")
     )
+    rare_codes = rows.select("row", F.explode("rare_codes").alias("key")).join(chances.where(~often_code), "key").groupBy(
+        "row"
+    ).agg(F.sum(F.log10("p")).alias("more_score"))
     end = float(np.log10(ends + 0.5))
     each = float(np.log10(total + 0.5 * (distinct + 1)))
     zero = F.lit(0)
-    return rows.drop("tail").join(tail, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_head") + F.coalesce("n_tail", zero) + int(ends > 0)).alias("n_known"),
+    return rows.drop("rare_words", "rare_codes").join(rare_words, "row", "left").join(rare_codes, "row", "left").select(
+        "doc_id", "n_tokens", (F.col("known") + F.coalesce("more_known", zero) + int(ends > 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("head") + F.coalesce("tail_sum", zero) + end - F.col("n_tokens") * each).alias("base_score"), "score",
+        (F.col("base") + F.coalesce("more_base", zero) + end - F.col("n_tokens") * each).alias("base_score"),
+        (F.col("score") + F.coalesce("more_score", zero)).alias("score"),
     )

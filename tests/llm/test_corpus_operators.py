@@ -1,6 +1,8 @@
 """Corpus operators on small tables with odd rows. Texts, numbers and names are made up for the tests."""
 
 import collections
+import functools
+import math
 import random
 
 import numpy as np
@@ -139,11 +141,58 @@ def test_repeated_lines(spark, no_docs):
     assert repeated_lines(no_docs).count() == 0
 
 
-def test_text_scores(docs, no_docs):
-    got = text_scores(docs, docs).collect()
+def suffix_tree_score(text, taught, depth=5, least_gain=3.0):
+    """The log10 probability of a text, context by context."""
+    def padded(t):
+        return "\0" * depth + " ".join((t or "").lower().split()) + "\0"
+
+    after = collections.defaultdict(collections.Counter)
+    for line in map(padded, taught):
+        for i in range(depth, len(line)):
+            for k in range(depth + 1):
+                after[line[i - k : i]][line[i]] += 1
+
+    def chance(context, symbol):
+        shorter = chance(context[1:], symbol) if context else 1 / 256
+        return mixed_in(context, symbol, shorter) if stays(context) else shorter
+
+    def mixed_in(context, symbol, shorter):
+        seen = after[context]
+        return (seen[symbol] + len(seen) * shorter) / (seen.total() + len(seen))
+
+    @functools.cache
+    def stays(context):
+        gain = 0
+        for symbol, n in after.get(context, {}).items():
+            shorter = chance(context[1:], symbol) if context else 1 / 256
+            gain += n * math.log(mixed_in(context, symbol, shorter) / shorter)
+        return gain >= least_gain
+
+    line = padded(text)
+    return sum(math.log10(chance(line[i - depth : i], line[i])) for i in range(depth, len(line)))
+
+
+def test_text_scores(docs):
+    got = text_scores(docs, F.lit(True)).collect()
     assert len(got) == len(ODD + PLAIN) and all(r.score < 0 and r.base_score < 0 for r in got)
     assert all(r.n_known == r.n_tokens for r in got)
-    assert text_scores(docs, no_docs).where("n_known = 0").count() == len(got)
+    assert text_scores(docs, F.lit(False)).where("n_known = 0").count() == len(got)
+    assert text_scores(docs.limit(0), F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("head_share", [2e-7, 0.002])  # all looked up in place; most by a join
+def test_text_scores_equal_a_plain_model(spark, head_share):
+    lines = [(i, prose(30)) for i in range(40)] + [(40, "Zebra  quartz\n" + prose(5)), (41, None), (42, "")]
+    taught = [t for i, t in lines if i % 4]
+    words = collections.Counter(w for t in taught for w in [*(t or "").split(), None])
+    got = text_scores(spark.createDataFrame(lines, "doc_id long, text string"), F.col("doc_id") % 4 != 0, head_share=head_share)
+    for r in got.collect():
+        text = dict(lines)[r.doc_id]
+        tokens = [*(text or "").split(), None]
+        each = words.total() + 0.5 * (len(words) + 1)
+        assert r.score == pytest.approx(suffix_tree_score(text, taught))
+        assert r.base_score == pytest.approx(sum(math.log10((words[t] + 0.5) / each) for t in tokens))
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(words[t] > 0 for t in tokens), words.total())
 
 
 def test_toxicity_and_quality_learn_from_labels(spark, docs):
