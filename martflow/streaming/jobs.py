@@ -55,7 +55,11 @@ def append_to_parquet(df: DataFrame, sink: str, checkpoint: str, partition_by: l
 
 
 def once_per_message(stream: DataFrame) -> DataFrame:
-    """Every message once, however far apart its copies land; no message is too old to pass."""
+    """Every message once, however far apart its copies land; no message is too old to pass.
+
+    Sets the session's state store to RocksDB, which keyed state needs.
+    """
+    use_rocksdb_state(stream.sparkSession)
     block = F.floor(F.col("topic_offset") / OFFSETS_PER_BLOCK).cast("bigint")
     return stream.withColumn("offset_block", block).groupBy("topic_partition", "offset_block").transformWithStateInPandas(
         UnseenMessages(), outputStructType=stream.schema, outputMode="Append", timeMode="None"
