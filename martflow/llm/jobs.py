@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.llm.decontaminate import benchmark_matches
+from martflow.llm.fill_in_middle import fill_in_middle, restored
+from martflow.llm.fingerprints import edit_check
 from martflow.llm.line_dedup import repeated_lines
 from martflow.llm.near_duplicates import near_duplicates
 from martflow.llm.pairwise_quality import learned_ranking, quality_score
 from martflow.llm.pseudonyms import pseudonymized
 from martflow.llm.quality_rules import quality_verdicts
+from martflow.llm.ranked_search import ranked
 from martflow.llm.sharding import sharded
 from martflow.llm.source_mix import mixed
 from martflow.llm.suffix_tree import text_scores
@@ -47,9 +52,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with personal numbers, dates and addresses replaced by pseudonyms.
 
-    The key is the session's ``spark.martflow.pseudonymKey``.
+    The key is the session's ``spark.martflow.pseudonymKey``. A session without one gets a random key in
+    that setting; who wants to turn pseudonyms back later has to keep it.
     """
-    key = spark.conf.get("spark.martflow.pseudonymKey", "martflow")
+    key = spark.conf.get("spark.martflow.pseudonymKey", None)
+    if not key:
+        key = secrets.token_hex(32)
+        spark.conf.set("spark.martflow.pseudonymKey", key)
     return pseudonymized(documents(spark, folder), key)
 
 
@@ -99,3 +108,23 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log10 probability by a suffix tree of the four fifths that are not held out."""
     scores = text_scores(documents(spark, folder), ~held_out(5))
     return scores.select("doc_id", held_out(5).alias("held_out"), *scores.columns[1:])
+
+
+def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fill-in-the-middle form, with digests of its output and of the text restored from it."""
+    made = fill_in_middle(documents(spark, folder).select("doc_id", "text"))
+    return made.select(
+        "doc_id", F.col("lines").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, and how like it is to those of an edited text and of the next document."""
+    digits = {c: F.lpad(F.lower(F.hex(c)), 16, "0") for c in ("fingerprint", "edited_fingerprint")}
+    return edit_check(documents(spark, folder)).withColumns(digits)
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))

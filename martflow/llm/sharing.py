@@ -90,3 +90,34 @@ def components(links: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots.select("b", "b"))
 
 
+
+
+def with_next(df: DataFrame, key: str, columns: list[str], rows_per_part: int = 10_000, most_parts: int = 1 << 16) -> DataFrame:
+    """Add ``next_<column>``, from the row that follows in the order of the number ``key``; the first follows the last.
+
+    The order is cut into parts at the key's quantiles, evenly between them. The first row of each part
+    also goes to the part before it, so all parts are looked through apart. Rows without a key come first;
+    rows with the same one follow each other by their other columns.
+    """
+    df = df.withColumn("_key", F.coalesce(F.col(key).cast("bigint"), F.lit(-(1 << 63)).cast("bigint")))
+    cuts = [i / 256 for i in range(1, 256)]
+    count, low, high, cuts = df.agg(F.count("*"), F.min("_key"), F.max("_key"), F.percentile_approx("_key", cuts)).first()
+    edges = [low, *sorted(set(cuts or []) - {low}), high]
+    fine = max(1, min(count // rows_per_part, most_parts) // 256)
+    at = F.size(F.filter(F.lit(edges[1:-1]), lambda c: c <= F.col("_key"))) if len(edges) > 2 else F.lit(0)
+    start, end = F.get(F.lit(edges).cast("array<double>"), at), F.get(F.lit(edges).cast("array<double>"), at + 1)
+    within = F.least(F.floor((F.col("_key") - start) / F.greatest(end - start, F.lit(1.0)) * fine), F.lit(fine - 1))
+    df = df.withColumn("_part", (at * fine + within).cast("bigint"))
+    parts = df.groupBy("_part").agg(F.min("_key").alias("_key"))
+    whole = Window.orderBy("_part")
+    before = F.coalesce(F.lag("_part").over(whole), F.max("_part").over(whole.rowsBetween(0, Window.unboundedFollowing)))
+    firsts = F.broadcast(parts.select("_key", before.alias("_before")))  # one row per part: at most most_parts + 256
+    place = lambda part, again: F.struct(F.col(part).alias("_part"), F.lit(again).alias("_again"))
+    places = F.when(F.col("_before").isNull(), F.array(place("_part", False))).otherwise(
+        F.array(place("_part", False), place("_before", True))
+    )
+    spread = df.join(firsts, "_key", "left").withColumn("_places", places).drop("_part", "_before")
+    spread = spread.select("*", F.inline("_places")).drop("_places")
+    order = Window.partitionBy("_part").orderBy("_again", "_key", *[c for c in df.columns if c not in ("_key", "_part")])
+    spread = spread.withColumns({f"next_{c}": F.lead(c).over(order) for c in columns})
+    return spread.where("not _again").drop("_key", "_part", "_again")

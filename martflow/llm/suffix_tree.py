@@ -23,8 +23,8 @@ from martflow.llm import texts
 from martflow.llm.sharing import checkpointed
 
 DEPTH = 5
-SLICE_BYTES = 4 << 20
-MOST_KEYS = 4_000_000
+SLICE_BYTES = 1 << 20
+MOST_KEYS = 2_000_000
 
 
 def symbols(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

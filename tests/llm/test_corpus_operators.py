@@ -118,7 +118,18 @@ def test_pseudonyms_round_trip(spark, docs):
     assert "4539148803436468 and 1983-02-30 stay" in got[2] and got[3] is None and got[4] == "no values"
     assert got[1].split("card ")[1][:19].replace(" ", "") == got[2][-16:]
     assert {r.doc_id: r.text for r in pseudonymized(new, "key", back=True).collect()} == {1: values, 2: other, 3: None, 4: "no values"}
-    assert pseudonymized(docs, "key").columns == docs.columns
+    kept = {r.text for r in pseudonymized(docs, "key").collect()}
+    assert kept == {r.text for r in docs.collect()} and pseudonymized(docs, "key").columns == docs.columns
+    assert pseudonymized(docs.limit(0), "key").count() == 0
+
+
+def test_pseudonyms_of_very_long_addresses(spark):
+    rows = [("x@" + "a." * 20_000 + "org and bob@site.org",), ("y@" + "a" * 100_000 + ".org",), ("z" * 100_000 + "@site.org",), ("@" * 9_999,)]
+    df = spark.createDataFrame(rows, "text string")
+    new = pseudonymized(df, "key")
+    got = [r.text for r in new.collect()]
+    assert got[0] != rows[0][0] and got[0][1:40_006] == rows[0][0][1:40_006] and "bob@" not in got[0]
+    assert [(r.text,) for r in pseudonymized(new, "key", back=True).collect()] == rows
 
 
 def test_benchmark_matches(spark, docs, no_docs):
