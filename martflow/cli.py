@@ -10,7 +10,8 @@ the same command to resume::
     python -m martflow.cli stream traffic_window --log '/data/landing/app_log/*.parquet' \\
         --input /data/landed --output /data/out/traffic --checkpoint /data/ckpt/traffic
 
-Outputs are never overwritten: a batch run refuses an existing output folder.
+Outputs are never overwritten: a batch run refuses an existing output folder. Only warehouse_build goes on with
+one, and replaces its tables.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import argparse
 import sys
 
 from martflow.plans import conversion_jobs, log_jobs, stream_audit, trade_jobs
+from martflow.plans.warehouse import build_warehouse
 from martflow.session import build_session
 
 # Result layout per job: summaries by day, routed rows by target topic, dimensions by table.
@@ -40,7 +42,7 @@ BATCH_JOBS = {
         ]),
         (trade_jobs, [
             "parsed_changes", "change_rejects", "current_dim_rules", "current_fact_rules", "dim_sync",
-            "dim_sync_null_overwrite", "dim_table_lifecycle", "sku_dimension_wide", "base_db_route", "comment_facts",
+            "dim_sync_null_overwrite", "dim_table_lifecycle", "dim_history", "sku_dimension_wide", "base_db_route", "comment_facts",
             "cart_add_facts", "successful_payments", "order_detail_facts", "order_detail_amount_deltas",
             "payment_success_facts", "payment_success_swapped_bounds", "daily_cart_users", "cart_user_window",
             "register_window", "sku_order_window", "daily_sku_orders", "province_order_window",
@@ -52,17 +54,14 @@ BATCH_JOBS = {
     for name in names
 }
 
-# The log split publishes five fact tables and its quarantine together.
-LOG_SPLIT_OUTPUTS = {
-    "page": "base_log_split", "start": "start_log_facts", "err": "error_log_facts",
-    "display": "display_facts", "action": "action_facts", "rejects": "log_rejects",
-}
-
 
 def run_batch(spark, job: str, input_dir: str, output: str, fmt: str = "parquet") -> None:
+    if job == "warehouse_build":
+        build_warehouse(spark, input_dir, output).show(50, truncate=False)
+        return
     if job == "log_split_all":
-        for sub, name in LOG_SPLIT_OUTPUTS.items():
-            BATCH_JOBS[name](spark, input_dir).write.format(fmt).save(f"{output.rstrip('/')}/{sub}")
+        for sub, rows in log_jobs.log_split(spark, input_dir).items():
+            rows.write.format(fmt).save(f"{output.rstrip('/')}/{sub}")
         return
     df = BATCH_JOBS[job](spark, input_dir)
     writer = df.write.format(fmt)
@@ -73,10 +72,17 @@ def run_batch(spark, job: str, input_dir: str, output: str, fmt: str = "parquet"
 
 def run_stream(spark, job: str, args) -> None:
     from martflow.operators import dimensions as D
+    from martflow.operators.routing import route_fact_changes
+    from martflow.operators.trade_facts import CART_COLUMNS, cart_additions, comments
     from martflow.sources import rules as R
+    from martflow.sources.change_feed import change_rejects, parse_changes, shop_changes
     from martflow.sources.topics import table_path
-    from martflow.streaming import jobs as S
+    from martflow.streaming import summaries
+    from martflow.streaming.dimension_store import dimension_table, fold_batch
+    from martflow.streaming.log_split import LogSplitStream
+    from martflow.streaming.orders import OrderStream
     from martflow.streaming.sources import kafka_topic_stream, landed_topic_stream
+    from martflow.streaming.tables import FactStream, run_stream
 
     def topic(path: str | None, kafka_topic: str | None):
         if args.kafka_servers and kafka_topic:
@@ -85,49 +91,52 @@ def run_stream(spark, job: str, args) -> None:
             raise SystemExit("give the landing folder of the input topic")
         return landed_topic_stream(spark, path, args.max_files_per_trigger)
 
-    S.use_rocksdb_state(spark)
-    def log():
-        return topic(args.log, args.log_topic)
-
-    def changes():
-        return topic(args.changes, args.changes_topic)
-
-    builders = {
-        "base_log_split": lambda: S.page_stream(log()),
-        "start_log_facts": lambda: S.start_stream(log()),
-        "display_facts": lambda: S.display_stream(log()),
-        "error_log_facts": lambda: S.error_stream(log()),
-        "action_facts": lambda: S.action_stream(log()),
-        "log_rejects": lambda: S.reject_stream(log()),
-        "keyword_window": lambda: S.keyword_window_stream(
-            log(), spark.read.parquet(table_path(args.input, "segment_words"))),
-        "traffic_window": lambda: S.traffic_window_stream(log()),
-        "home_detail_window": lambda: S.home_detail_window_stream(log()),
-        "login_window": lambda: S.login_window_stream(log()),
-        "cart_add_facts": lambda: S.cart_add_stream(changes()),
-        "change_rejects": lambda: S.change_reject_stream(changes()),
-        "comment_facts": lambda: S.comment_facts_stream(changes(), D.dictionary(D.dim_sync(spark, args.input))),
-        "base_db_route": lambda: S.base_db_route_stream(changes(), R.fact_rule_versions(spark, args.input)),
-        "register_window": lambda: S.register_window_stream(changes(), R.fact_rule_versions(spark, args.input)),
-        "cart_user_window": lambda: S.cart_user_window_stream(changes()),
-        "order_detail_facts": lambda: S.order_detail_stream(changes()),
-        "payment_success_facts": lambda: S.payment_success_stream(changes()),
-        "sku_order_window": lambda: S.sku_order_window_stream(changes(), D.sku_dimension_wide(spark, args.input)),
-        "province_order_window": lambda: S.province_order_window_stream(
-            changes(), D.provinces(D.dim_sync(spark, args.input))),
-    }
-    if job in ("dim_sync", "dim_sync_null_overwrite"):
-        from martflow.streaming.dimension_store import dim_sync_stream
+    def dimensions():
+        """Dimension rows as another stream keeps them, or folded from the landed feed."""
+        return dimension_table(spark, args.dimensions).current() if args.dimensions else D.dim_sync(spark, args.input)
 
-        trigger = {"availableNow": True} if args.once else {"processingTime": f"{args.trigger_seconds} seconds"}
-        dim_sync_stream(changes(), args.output, args.input, args.checkpoint, trigger,
-                        null_overwrites=job == "dim_sync_null_overwrite").awaitTermination()
-        return
-    if job not in builders:
-        raise SystemExit(f"no streaming form of {job}; streaming jobs: {', '.join(sorted(builders))}")
+    def summary(found: summaries.Summary):
+        return summaries.SummaryStream(spark, args.output, found).add
+
+    def facts(of_changes):
+        return FactStream(spark, args.output, lambda raw: of_changes(parse_changes(raw))).add
+
+    def synced(null_overwrites: bool):
+        store = dimension_table(spark, args.output)
+        return lambda batch, batch_id: fold_batch(store, batch, batch_id, args.input, null_overwrites)
+
+    def fact_rules():
+        return R.fact_rule_versions(spark, args.input)
+
+    words = table_path(args.input, "segment_words")
+    of_log = {
+        "log_split_all": lambda: LogSplitStream(spark, args.output).add,
+        "keyword_window": lambda: summary(summaries.keywords(spark.read.parquet(words))),
+        "traffic_window": lambda: summary(summaries.traffic()),
+        "home_detail_window": lambda: summary(summaries.home_and_detail_visitors()),
+        "login_window": lambda: summary(summaries.logins()),
+        "login_window_entry_only": lambda: summary(summaries.logins(entry_only=True)),
+    }
+    of_changes = {
+        "register_window": lambda: summary(summaries.registrations(fact_rules)),
+        "cart_user_window": lambda: summary(summaries.cart_users()),
+        "cart_add_facts": lambda: facts(lambda c: cart_additions(shop_changes(c), dedupe=False).select(*CART_COLUMNS)),
+        "comment_facts": lambda: facts(lambda c: comments(shop_changes(c), D.dictionary(dimensions()), dedupe=False)),
+        "base_db_route": lambda: facts(lambda c: route_fact_changes(c, fact_rules(), dedupe=False)),
+        "change_rejects": lambda: FactStream(spark, args.output, lambda raw: change_rejects(raw, dedupe=False)).add,
+        "orders_and_sales": lambda: OrderStream(spark, args.output).add,
+        "dim_sync": lambda: synced(False),
+        "dim_sync_null_overwrite": lambda: synced(True),
+    }
     trigger = {"availableNow": True} if args.once else {"processingTime": f"{args.trigger_seconds} seconds"}
-    q = S.append_to_parquet(builders[job](), args.output, args.checkpoint, PARTITIONS.get(job), trigger, job)
-    q.awaitTermination()
+    if job in of_log:
+        query = run_stream(topic(args.log, args.log_topic), of_log[job](), args.checkpoint, trigger)
+    elif job in of_changes:
+        query = run_stream(topic(args.changes, args.changes_topic), of_changes[job](), args.checkpoint, trigger)
+    else:
+        known = sorted([*of_log, *of_changes])
+        raise SystemExit(f"no streaming form of {job}; streaming jobs: {', '.join(known)}")
+    query.awaitTermination()
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -135,7 +144,7 @@ def main(argv: list[str] | None = None) -> None:
     sub = p.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")
     b = sub.add_parser("batch", help="run a job over landed tables")
-    b.add_argument("job", help="job name, or log_split_all for the five log facts and rejects")
+    b.add_argument("job", help="job name, log_split_all for the five log facts and rejects, or warehouse_build for all tables")
     b.add_argument("--input", required=True, help="folder holding <table>.parquet inputs")
     b.add_argument("--output", required=True, help="result folder (must not exist)")
     b.add_argument("--format", default="parquet")
@@ -143,6 +152,7 @@ def main(argv: list[str] | None = None) -> None:
     s = sub.add_parser("stream", help="run a job as a checkpointed stream")
     s.add_argument("job")
     s.add_argument("--input", required=True, help="folder of static tables: rules, word list, initial load")
+    s.add_argument("--dimensions", help="folder kept by a dim_sync stream, to look names up")
     s.add_argument("--log", help="landing folder or glob of the behaviour-log topic")
     s.add_argument("--changes", help="landing folder or glob of the change topic")
     s.add_argument("--kafka-servers", help="read topics from Kafka instead of landing folders")

@@ -86,6 +86,48 @@ def dim_sync(spark: SparkSession, input_dir: str, null_overwrites: bool = False,
     return apply_dim_changes(dim_changes(spark, input_dir, changes=changes), null_overwrites)
 
 
+def dim_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every version of each dimension row: ``version`` from 1 in arrival order, ``attrs``, ``valid_from``, ``valid_to``.
+
+    A version begins with a change that creates the row or alters a cell. It ends with the next one, with the
+    row's delete, or when a rule change empties the table; ``valid_to`` is null for the rows in force. Each
+    change is spread over the table's columns, so that a column's last value at any change is a running
+    one; a row's history is read in order, never gathered.
+    """
+    versions = R.dim_rule_versions(spark, input_dir)
+    changes = shop_changes(parse_changes(read_change_topic(spark, input_dir)))
+    changes = changes.filter(~F.col("type").isin(*MARKER_TYPES) & (F.size("data") > 0))
+    routed = one_per_message(route_dim_changes(changes, versions))
+    columns = versions.filter("usable").select("sink_table", F.explode(R.column_list(F.col("sink_columns"))).alias("c"))
+    columns = columns.groupBy("sink_table").agg(F.collect_set("c").alias("columns"))
+    resets = R.dim_table_resets(spark, input_dir).groupBy("sink_table").agg(
+        F.sort_array(F.collect_set(F.col("ts_ms") * 1000)).alias("resets")
+    )
+    # both tables hold one row per dimension table
+    rows = routed.join(F.broadcast(columns), "sink_table").join(F.broadcast(resets), "sink_table", "left")
+    passed = F.coalesce(F.size(F.filter("resets", lambda r: r <= F.unix_micros("arrival_time"))), F.lit(0))
+    rows = rows.withColumn("era", F.when(F.col("resets").isNull(), 0).otherwise(passed))
+    rows = rows.withColumn("emptied", F.timestamp_micros(F.get("resets", F.col("era"))))
+    key, order = ["sink_table", "row_key"], [F.col("arrival_time"), *MESSAGE_ID]
+    in_era = Window.partitionBy(*key, "era").orderBy(*order)
+    rows = rows.withColumn("life", F.count_if(F.col("type") == "delete").over(in_era))
+    event = [*key, "era", "life", "arrival_time", *MESSAGE_ID, "type", "emptied"]
+    cells = rows.select(*event, "cells", F.explode("columns").alias("k"))
+    so_far = Window.partitionBy(*key, "era", "life", F.col("type") == "delete", "k").orderBy(*order)
+    cells = cells.withColumn("v", F.last(F.col("cells")[F.col("k")], ignorenulls=True).over(so_far))
+    found = F.collect_list(F.when(F.col("v").isNotNull(), F.struct("k", "v")))
+    rows = cells.groupBy(*event).agg(F.sort_array(found).alias("attrs"))
+    deleted = F.col("type") == "delete"
+    before = F.when(F.lag("life").over(in_era) == F.col("life"), F.when(~F.lag(deleted).over(in_era), F.lag("attrs").over(in_era)))
+    rows = rows.withColumn("begins", ~deleted & ~F.coalesce(before == F.col("attrs"), F.lit(False)))
+    rows = rows.filter(F.col("begins") | deleted).withColumn("valid_to", F.coalesce(F.lead("arrival_time").over(in_era), "emptied"))
+    number = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.filter("begins").select(
+        *key, number.cast("bigint").alias("version"), F.map_from_entries("attrs").alias("attrs"),
+        F.col("arrival_time").alias("valid_from"), "valid_to",
+    )
+
+
 def dimension(dims: DataFrame, sink_table: str, cells: dict[str, str], key_alias: str) -> DataFrame:
     """One dimension table as columns: ``key_alias`` from the row key, ``cells`` maps cell -> column."""
     return dims.filter(F.col("sink_table") == sink_table).select(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from martflow.functions.time import utc_date_of_ms
 from martflow.operators.materialize import fence
 from martflow.operators.ordering import first_by_key
+from martflow.sources.app_log import log_rejects, valid_records
 from martflow.sources.topics import MESSAGE_ID, arrival_order, one_per_message
 
 COMMON_FIELDS = ["mid", "uid", "sid", "vc", "ch", "ar", "is_new"]
@@ -23,7 +24,8 @@ START_FIELDS = ["entry", "loading_time", "open_ad_id", "open_ad_ms", "open_ad_sk
 PAGE_COLUMNS = [*MESSAGE_ID, *COMMON_FIELDS, *PAGE_FIELDS, "ts"]
 
 
-def _flat(valid: DataFrame, extra: list | None = None) -> DataFrame:
+def flat(valid: DataFrame, extra: list | None = None) -> DataFrame:
+    """Valid records with their device context and page fields as columns; copies are kept."""
     common = F.col("common")
     page = F.col("page")
     return valid.select(
@@ -43,7 +45,7 @@ def flat_records(valid: DataFrame, extra: list | None = None) -> DataFrame:
     Jobs that read the log in several branches (first visits, page views, facts) start from this
     table, so the branches share the one parse and de-duplication.
     """
-    return fence(one_per_message(_flat(valid, extra)))
+    return fence(one_per_message(flat(valid, extra)))
 
 
 def chosen_views(valid: DataFrame, keep: Column, columns: list[str]) -> DataFrame:
@@ -51,7 +53,12 @@ def chosen_views(valid: DataFrame, keep: Column, columns: list[str]) -> DataFram
 
     Rows and columns are chosen before the de-duplication, so it shuffles only what the job reads.
     """
-    return one_per_message(page_records(_flat(valid)).filter(keep).select(*MESSAGE_ID, *columns))
+    return one_per_message(page_records(flat(valid)).filter(keep).select(*MESSAGE_ID, *columns))
+
+
+def device_records(valid: DataFrame) -> DataFrame:
+    """What ``first_visits`` reads of valid records. Copies don't change a first record, so they may stay."""
+    return valid.select("mid", "arrival_time", *MESSAGE_ID, "ts", F.col("common")["is_new"].alias("is_new"))
 
 
 def first_visits(records: DataFrame) -> DataFrame:
@@ -98,7 +105,7 @@ def error_records(valid: DataFrame, dedupe: bool = True) -> DataFrame:
     )
 
 
-def display_rows(valid: DataFrame, records: DataFrame) -> DataFrame:
+def display_rows(valid: DataFrame, visits: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per displayed item of a page view, with the repaired new-visitor flag.
 
     Displays are exploded before de-duplication, so the shuffle moves flat rows.
@@ -115,14 +122,15 @@ def display_rows(valid: DataFrame, records: DataFrame) -> DataFrame:
         F.posexplode("displays").alias("pos", "d"),
     )
     d = F.col("d")
-    flat = one_per_message(
+    once = one_per_message if dedupe else (lambda d: d)
+    rows = once(
         exploded.select(
             *MESSAGE_ID, "pos", "mid", "uid", "is_new", "page_id",
             d["display_type"].alias("display_type"), d["item"].alias("item"),
             d["item_type"].alias("item_type"), d["pos_id"].alias("pos_id"), "ts",
         )
     )
-    return with_repaired_is_new(flat, first_visits(records)).select(
+    return with_repaired_is_new(rows, visits).select(
         *MESSAGE_ID, "pos", "mid", "uid", "is_new", "page_id", "display_type", "item", "item_type", "pos_id", "ts"
     )
 
@@ -161,3 +169,21 @@ def repaired_audit(records: DataFrame) -> DataFrame:
         "first_visit_date",
         F.lit("1").alias("is_new_sent"),
     )
+
+
+def split(parsed: DataFrame, visits: DataFrame) -> dict[str, DataFrame]:
+    """The five facts and the rejects of a parsed log with one row per message, given ``visits`` by device.
+
+    All come from the same parsed rows; keep these (``persist``) to parse the log once for all outputs.
+    """
+    valid = valid_records(parsed)
+    start = F.col("start")
+    records = with_repaired_is_new(flat(valid, [start[f].alias(f) for f in START_FIELDS]), visits)
+    return {
+        "page": page_records(records).select(*PAGE_COLUMNS, "arrival_time"),
+        "start": start_rows(records).select(*MESSAGE_ID, *COMMON_FIELDS, *START_FIELDS, "ts"),
+        "err": error_records(valid, dedupe=False),
+        "display": display_rows(valid, visits, dedupe=False),
+        "action": action_rows(valid, dedupe=False),
+        "rejects": log_rejects(parsed, dedupe=False),
+    }

@@ -102,6 +102,19 @@ ORDER_DETAIL_COLUMNS = [
 ]
 
 
+def _detail_rows(inserts: DataFrame) -> DataFrame:
+    return table_changes(inserts, "order_detail").select(
+        *MESSAGE_ID,
+        "arrival_time",
+        *cells(["id", "order_id", "sku_id", "sku_name"]),
+        money(F.col("data")["order_price"]).alias("order_price"),
+        count(F.col("data")["sku_num"]).alias("sku_num"),
+        F.col("data")["create_time"].alias("create_time"),
+        *[money(F.col("data")[a]).alias(a) for a in DETAIL_AMOUNTS],
+        "ts",
+    )
+
+
 def order_detail_versions(changes: DataFrame) -> DataFrame:
     """Every order-line insert joined to its order header and promotions.
 
@@ -110,18 +123,7 @@ def order_detail_versions(changes: DataFrame) -> DataFrame:
     """
     inserts = changes.filter(F.col("type") == "insert")
     order = arrival_order()
-    detail = one_per_message(
-        table_changes(inserts, "order_detail").select(
-            *MESSAGE_ID,
-            "arrival_time",
-            *cells(["id", "order_id", "sku_id", "sku_name"]),
-            money(F.col("data")["order_price"]).alias("order_price"),
-            count(F.col("data")["sku_num"]).alias("sku_num"),
-            F.col("data")["create_time"].alias("create_time"),
-            *[money(F.col("data")[a]).alias(a) for a in DETAIL_AMOUNTS],
-            "ts",
-        )
-    )
+    detail = one_per_message(_detail_rows(inserts))
     header_rows = table_changes(inserts, "order_info").select(
         "arrival_time", *MESSAGE_ID, F.col("data")["id"].alias("order_id"),
         *cells(["user_id", "province_id"]),
@@ -143,6 +145,29 @@ def order_detail_versions(changes: DataFrame) -> DataFrame:
     )
 
 
+def order_lines_near(changes: DataFrame, seconds: int) -> DataFrame:
+    """Latest order lines of ``changes`` (one row per message), each joined only to headers and promotions whose
+    change time is at most ``seconds`` away. ``version`` tells which of two rows of a line is the later one."""
+    inserts = changes.filter(F.col("type") == "insert")
+    lines = _detail_rows(inserts).withColumn("version", F.array(arrival_order()))
+    sides = [
+        ("order_info", "id", "order_id", ["user_id", "province_id"], "inner"),
+        ("order_detail_activity", "order_detail_id", "id", ["activity_id", "activity_rule_id"], "left"),
+        ("order_detail_coupon", "order_detail_id", "id", ["coupon_id"], "left"),
+    ]
+    for table, side_key, line_key, fields, how in sides:
+        side = table_changes(inserts, table).select(
+            F.col("data")[side_key].alias(line_key), F.col("ts").alias("_ts"), arrival_order().alias("_order"), *cells(fields)
+        )
+        near = lines.select(*MESSAGE_ID, line_key, "ts").join(side, line_key).filter(F.abs(F.col("ts") - F.col("_ts")) <= seconds)
+        last = near.groupBy(*MESSAGE_ID).agg(F.max_by(F.struct(*fields, "_order"), "_order").alias("_side"))
+        lines = lines.join(last, MESSAGE_ID, how).select(
+            *[c for c in lines.columns if c != "version"], *[F.col("_side")[f].alias(f) for f in fields],
+            F.concat("version", F.array("_side._order")).alias("version"),
+        )
+    return lines.groupBy("id").agg(F.max_by(F.struct(*ORDER_DETAIL_COLUMNS, "version"), "version").alias("r")).select("r.*")
+
+
 def latest_order_details(versions: DataFrame) -> DataFrame:
     """One row per order line, from its latest version in arrival order."""
     return latest_by_key(versions, ["id"], arrival_order(), ORDER_DETAIL_COLUMNS)
@@ -175,11 +200,9 @@ PAID_DETAIL_COLUMNS = [
 ]
 
 
-def paid_order_details(
-    details: DataFrame, payments: DataFrame, dic: DataFrame, lower_s: int = -900, upper_s: int = 5
-) -> DataFrame:
-    """Order lines matched by a successful payment of the same order within
-    ``[detail.ts + lower_s, detail.ts + upper_s]``; the latest matching payment in arrival order wins."""
+def matched_payments(details: DataFrame, payments: DataFrame, lower_s: int = -900, upper_s: int = 5) -> DataFrame:
+    """Order lines with the latest successful payment of their order, in arrival order, whose time lies within
+    ``[detail.ts + lower_s, detail.ts + upper_s]``; ``paid_order`` is the payment's place in that order."""
     d = details.select(*[F.col(c).alias(f"d_{c}") for c in ORDER_DETAIL_COLUMNS])
     p = payments.select(
         F.struct("arrival_time", *MESSAGE_ID).alias("p_ord"),
@@ -196,9 +219,18 @@ def paid_order_details(
     )
     matched = d.join(p, cond, "inner")
     best = matched.groupBy("d_id").agg(F.max_by(F.struct(*matched.columns), "p_ord").alias("m")).select("m.*")
-    named = best.join(dic.select(F.col("dic_code").alias("payment_type_code"), F.col("dic_name").alias("payment_type_name")),
-                      "payment_type_code", "left")
-    out = {c: F.col(f"d_{c}") for c in ORDER_DETAIL_COLUMNS}
-    out.update({"user_id": F.col("p_user_id"), "ts": F.col("p_ts"), "payment_type_code": F.col("payment_type_code"),
-                "payment_type_name": F.col("payment_type_name"), "payment_time": F.col("payment_time")})
-    return named.select(*[out[c].alias(c) for c in PAID_DETAIL_COLUMNS])
+    out = {c: F.col(f"d_{c}") for c in ORDER_DETAIL_COLUMNS} | {"user_id": F.col("p_user_id"), "ts": F.col("p_ts")}
+    named = [c for c in PAID_DETAIL_COLUMNS if c != "payment_type_name"]
+    return best.select(*[out.get(c, F.col(c)).alias(c) for c in named], F.col("p_ord").alias("paid_order"))
+
+
+def with_payment_type_names(paid: DataFrame, dic: DataFrame) -> DataFrame:
+    names = dic.select(F.col("dic_code").alias("payment_type_code"), F.col("dic_name").alias("payment_type_name"))
+    return paid.join(names, "payment_type_code", "left").select(*PAID_DETAIL_COLUMNS)
+
+
+def paid_order_details(
+    details: DataFrame, payments: DataFrame, dic: DataFrame, lower_s: int = -900, upper_s: int = 5
+) -> DataFrame:
+    """Paid order lines (``matched_payments``) with the names of their payment types."""
+    return with_payment_type_names(matched_payments(details, payments, lower_s, upper_s), dic)

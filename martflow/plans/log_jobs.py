@@ -12,7 +12,7 @@ from martflow.operators.summaries import daily, tumbling
 from martflow.operators.visitors import first_of_day, login_flags
 from martflow.sources.app_log import log_rejects as _log_rejects
 from martflow.sources.app_log import parse_app_log, valid_records
-from martflow.sources.topics import MESSAGE_ID, read_landed, table_path
+from martflow.sources.topics import MESSAGE_ID, one_per_message, read_landed, table_path
 
 
 def _valid(spark: SparkSession, input_dir: str, sections: list[str] | None = None) -> DataFrame:
@@ -59,7 +59,7 @@ def error_log_facts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def display_facts(spark: SparkSession, input_dir: str) -> DataFrame:
     valid = _valid(spark, input_dir, ["displays"])
-    return L.display_rows(valid, L.flat_records(valid))
+    return L.display_rows(valid, L.first_visits(L.device_records(valid)))
 
 
 def action_facts(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -68,21 +68,31 @@ def action_facts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def device_first_visit(spark: SparkSession, input_dir: str) -> DataFrame:
     """First-visit date of each device; copies do not change a first row, so no de-duplication."""
-    valid = _valid(spark, input_dir)
-    rows = valid.select(*MESSAGE_ID, "arrival_time", "mid", "ts", F.col("common")["is_new"].alias("is_new"))
-    return L.first_visits(rows)
+    return L.first_visits(L.device_records(_valid(spark, input_dir)))
+
+
+def log_split(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
+    """All facts and the rejects of the log, by name, from rows that are parsed once and kept."""
+    parsed = one_per_message(parse_app_log(read_landed(spark, table_path(input_dir, "app_log")))).persist()
+    return L.split(parsed, L.first_visits(L.device_records(valid_records(parsed))))
 
 
 def repaired_is_new(spark: SparkSession, input_dir: str) -> DataFrame:
     return L.repaired_audit(_records(spark, input_dir))
 
 
+SEARCHED = "last_page_id = 'search' and item_type = 'keyword' and item is not null"
+
+
 def keyword_tokens(spark: SparkSession, input_dir: str) -> DataFrame:
     """One row per token of each search phrase; a phrase without tokens gives one null keyword."""
-    words = spark.read.parquet(table_path(input_dir, "segment_words"))
+    searches = L.chosen_views(_valid(spark, input_dir), F.expr(SEARCHED), ["item", "ts"])
+    return search_tokens(searches, spark.read.parquet(table_path(input_dir, "segment_words")))
+
+
+def search_tokens(searches: DataFrame, words: DataFrame) -> DataFrame:
+    """Tokens of search views, Han text split by the word list."""
     pattern = segment.token_pattern(segment.dictionary_words(words))
-    phrase = (F.col("last_page_id") == "search") & (F.col("item_type") == "keyword") & F.col("item").isNotNull()
-    searches = L.chosen_views(_valid(spark, input_dir), phrase, ["item", "ts"])
     exploded = searches.select(
         *MESSAGE_ID, "ts", F.posexplode_outer(segment.tokens(F.col("item"), pattern)).alias("pos", "keyword")
     )
@@ -90,7 +100,10 @@ def keyword_tokens(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def keyword_window(spark: SparkSession, input_dir: str) -> DataFrame:
-    tokens = keyword_tokens(spark, input_dir)
+    return keyword_summary(keyword_tokens(spark, input_dir))
+
+
+def keyword_summary(tokens: DataFrame) -> DataFrame:
     return tumbling(tokens, F.col("ts"), ["keyword"], [F.count(F.lit(1)).alias("keyword_count")])
 
 
@@ -106,7 +119,11 @@ TRAFFIC_KEYS = ["vc", "ch", "ar", "is_new"]
 
 def traffic_window(spark: SparkSession, input_dir: str) -> DataFrame:
     """Visitors, sessions, views and time on page per version, channel, area and new-visitor flag."""
-    views = _page_views(spark, input_dir, repair=True)
+    return traffic_summary(_page_views(spark, input_dir, repair=True))
+
+
+def traffic_summary(views: DataFrame) -> DataFrame:
+    """The traffic windows of page facts with their arrival time."""
     flagged = first_of_day(views, ["mid"], utc_date_of_ms("ts"), "uv")
     measures = flagged.select(
         *TRAFFIC_KEYS,
@@ -138,10 +155,15 @@ def daily_traffic_by_channel(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+HOME_OR_DETAIL = "page_id in ('home', 'good_detail')"
+
+
 def home_detail_window(spark: SparkSession, input_dir: str) -> DataFrame:
     """Daily first visitors of the home page and of product detail pages, per 10-second window."""
-    wanted = F.col("page_id").isin("home", "good_detail")
-    views = L.chosen_views(_valid(spark, input_dir), wanted, ["arrival_time", "mid", "page_id", "ts"])
+    return home_detail_summary(L.chosen_views(_valid(spark, input_dir), F.expr(HOME_OR_DETAIL), ["arrival_time", "mid", "page_id", "ts"]))
+
+
+def home_detail_summary(views: DataFrame) -> DataFrame:
     flagged = first_of_day(views, ["mid", "page_id"], utc_date_of_ms("ts"), "uv")
     counted = flagged.filter(F.col("uv") == 1)
     return tumbling(
@@ -186,7 +208,12 @@ def _login_summary(kept: DataFrame) -> DataFrame:
 
 
 def login_window(spark: SparkSession, input_dir: str) -> DataFrame:
-    return _login_summary(_logins(_signed_in(spark, input_dir)))
+    return login_summary(_signed_in(spark, input_dir))
+
+
+def login_summary(views: DataFrame) -> DataFrame:
+    """The login windows of page facts with their arrival time."""
+    return _login_summary(_logins(views))
 
 
 def login_window_entry_only(spark: SparkSession, input_dir: str) -> DataFrame:

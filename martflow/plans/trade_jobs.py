@@ -57,6 +57,11 @@ def dim_sync(spark: SparkSession, input_dir: str) -> DataFrame:
     return D.dim_sync(spark, input_dir)
 
 
+def dim_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every version of each dimension row with the time it was valid."""
+    return D.dim_history(spark, input_dir)
+
+
 def dim_sync_null_overwrite(spark: SparkSession, input_dir: str) -> DataFrame:
     return D.dim_sync(spark, input_dir, null_overwrites=True)
 
@@ -120,8 +125,12 @@ def payment_success_swapped_bounds(spark: SparkSession, input_dir: str) -> DataF
 
 
 def _daily_cart_users(spark: SparkSession, input_dir: str) -> DataFrame:
-    adds = T.cart_additions(business_changes(spark, input_dir, "cart_info")).filter(F.col("user_id").isNotNull())
-    adds = adds.select(*MESSAGE_ID, "arrival_time", "user_id", "ts", utc_date_of_seconds("ts").alias("cart_date"))
+    return first_additions(T.cart_additions(business_changes(spark, input_dir, "cart_info")))
+
+
+def first_additions(adds: DataFrame) -> DataFrame:
+    """Each user's first cart addition of a day, from cart facts with their arrival time."""
+    adds = adds.filter(F.col("user_id").isNotNull()).select(*MESSAGE_ID, "arrival_time", "user_id", "ts", utc_date_of_seconds("ts").alias("cart_date"))
     return first_of_day(adds, ["user_id"], F.col("cart_date"), "first").filter(F.col("first") == 1)
 
 
@@ -131,7 +140,10 @@ def daily_cart_users(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def cart_user_window(spark: SparkSession, input_dir: str) -> DataFrame:
-    firsts = _daily_cart_users(spark, input_dir)
+    return cart_user_summary(_daily_cart_users(spark, input_dir))
+
+
+def cart_user_summary(firsts: DataFrame) -> DataFrame:
     return tumbling(firsts, F.col("ts") * 1000, [], [F.count(F.lit(1)).alias("cart_add_uu_ct")])
 
 
@@ -145,7 +157,11 @@ def registrations(routed: DataFrame) -> DataFrame:
 
 
 def register_window(spark: SparkSession, input_dir: str) -> DataFrame:
-    regs = registrations(base_db_route(spark, input_dir))
+    return register_summary(base_db_route(spark, input_dir))
+
+
+def register_summary(routed: DataFrame) -> DataFrame:
+    regs = registrations(routed)
     return tumbling(regs, F.col("reg_s") * 1000, [], [F.count(F.lit(1)).alias("register_ct")])
 
 
@@ -156,7 +172,7 @@ SKU_NAME_COLUMNS = [
 SKU_SUMS = ["original_amount", "activity_reduce_amount", "coupon_reduce_amount", "order_amount"]
 
 
-def _sku_sums() -> list:
+def sku_sums() -> list:
     zero = F.lit(0).cast("decimal(16,2)")
     return [
         F.sum((F.coalesce("order_price", zero) * F.coalesce("sku_num", F.lit(0))).cast(TOTAL)).cast(TOTAL).alias("original_amount"),
@@ -167,30 +183,38 @@ def _sku_sums() -> list:
 
 
 def _sku_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    lines = T.latest_order_details(T.order_detail_versions(business_changes(spark, input_dir, *ORDER_TABLES, *SKU_TABLES)))
-    return lines.filter(F.col("sku_id").isNotNull() & F.col("ts").isNotNull())
+    return T.latest_order_details(T.order_detail_versions(business_changes(spark, input_dir, *ORDER_TABLES, *SKU_TABLES)))
 
 
 def sku_order_window(spark: SparkSession, input_dir: str) -> DataFrame:
     """Order amounts per SKU per 10-second window; names are looked up after aggregating."""
-    sums = tumbling(_sku_lines(spark, input_dir), F.col("ts") * 1000, ["sku_id"], _sku_sums())
     names = D.sku_dimension_wide(spark, input_dir, changes=business_changes(spark, input_dir, *ORDER_TABLES, *SKU_TABLES))
+    return sku_summary(_sku_lines(spark, input_dir), names)
+
+
+def sku_summary(lines: DataFrame, names: DataFrame) -> DataFrame:
+    lines = lines.filter(F.col("sku_id").isNotNull() & F.col("ts").isNotNull())
+    sums = tumbling(lines, F.col("ts") * 1000, ["sku_id"], sku_sums())
     return sums.join(names, "sku_id", "left").select("stt", "edt", "cur_date", "sku_id", *SKU_NAME_COLUMNS, *SKU_SUMS)
 
 
 def daily_sku_orders(spark: SparkSession, input_dir: str) -> DataFrame:
-    sums = daily(_sku_lines(spark, input_dir), utc_date_of_seconds("ts").alias("order_date"), ["sku_id"], _sku_sums())
+    lines = _sku_lines(spark, input_dir).filter(F.col("sku_id").isNotNull() & F.col("ts").isNotNull())
+    sums = daily(lines, utc_date_of_seconds("ts").alias("order_date"), ["sku_id"], sku_sums())
     names = D.sku_dimension_wide(spark, input_dir, changes=business_changes(spark, input_dir, *ORDER_TABLES, *SKU_TABLES))
     return sums.join(names, "sku_id", "left").select("order_date", "sku_id", *SKU_NAME_COLUMNS, *SKU_SUMS)
 
 
 def _province_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     shop = business_changes(spark, input_dir, *ORDER_TABLES, "base_province")
-    lines = T.latest_order_details(T.order_detail_versions(shop))
+    return _placed(T.latest_order_details(T.order_detail_versions(shop)))
+
+
+def _placed(lines: DataFrame) -> DataFrame:
     return lines.filter(F.col("order_id").isNotNull() & F.col("province_id").isNotNull() & F.col("ts").isNotNull())
 
 
-def _province_sums() -> list:
+def province_sums() -> list:
     zero = F.lit(0).cast("decimal(16,2)")
     return [
         F.count_distinct("order_id").alias("order_count"),
@@ -199,8 +223,12 @@ def _province_sums() -> list:
 
 
 def province_order_window(spark: SparkSession, input_dir: str) -> DataFrame:
-    sums = tumbling(_province_lines(spark, input_dir), F.col("ts") * 1000, ["province_id"], _province_sums())
     names = D.provinces(D.dim_sync(spark, input_dir, changes=business_changes(spark, input_dir, *ORDER_TABLES, "base_province")))
+    return province_summary(_province_lines(spark, input_dir), names)
+
+
+def province_summary(lines: DataFrame, names: DataFrame) -> DataFrame:
+    sums = tumbling(_placed(lines), F.col("ts") * 1000, ["province_id"], province_sums())
     return sums.join(names, "province_id", "left").select(
         "stt", "edt", "cur_date", "province_id", "province_name", "order_count", "order_amount"
     )
@@ -208,7 +236,7 @@ def province_order_window(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def daily_province_orders(spark: SparkSession, input_dir: str) -> DataFrame:
     sums = daily(_province_lines(spark, input_dir), utc_date_of_seconds("ts").alias("order_date"), ["province_id"],
-                 _province_sums())
+                 province_sums())
     names = D.provinces(D.dim_sync(spark, input_dir, changes=business_changes(spark, input_dir, *ORDER_TABLES, "base_province")))
     return sums.join(names, "province_id", "left").select(
         "order_date", "province_id", "province_name", "order_count", "order_amount"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC session clock (all text datetimes in the feeds are UTC wall time),
@@ -27,17 +29,17 @@ def build_session(master: str | None = None, app_name: str = "martflow", conf: d
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
-    """The shared folder for checkpoints and materialized intermediate tables.
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and stored tables: the session's ``spark.checkpoint.dir``.
 
-    Reads ``spark.checkpoint.dir`` from the session. ``fallback`` is used, and set as the session's
-    checkpoint folder, only when the cluster names none (for example in local tests).
+    Only a session inside one process may lack that setting; it gets a temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if fallback is None:
-            raise ValueError("spark.checkpoint.dir is not set; pass a shared folder as fallback")
-        root = fallback
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="martflow-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
-    return root
+    return root.rstrip("/")

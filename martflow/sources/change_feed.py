@@ -23,7 +23,8 @@ def read_change_topic(spark, input_dir: str) -> DataFrame:
     return read_landed(spark, *(table_path(input_dir, t) for t in CHANGE_TABLES))
 
 
-def _checked(raw: DataFrame) -> DataFrame:
+def checked_changes(raw: DataFrame) -> DataFrame:
+    """Every landed message, parsed, with ``valid`` telling whether it is a change (copies not removed)."""
     parsed = J.with_parsed(raw.select(*MESSAGE_ID, "arrival_time", "value"), "value", "_v")
     v = F.col("_v")
     old_kind = J.json_type(v, "$.old")
@@ -63,7 +64,12 @@ def parse_changes(raw: DataFrame) -> DataFrame:
     Copies are not removed here: narrow the rows to what a job needs (filter by table, project the
     cells), then apply ``one_per_message`` so the de-duplication shuffle moves as little as possible.
     """
-    return _checked(raw).filter("valid").select(
+    return valid_changes(checked_changes(raw))
+
+
+def valid_changes(checked: DataFrame) -> DataFrame:
+    """The change rows among ``checked_changes``."""
+    return checked.filter("valid").select(
         *MESSAGE_ID,
         "arrival_time",
         "database",
@@ -79,7 +85,7 @@ def parse_changes(raw: DataFrame) -> DataFrame:
 def change_rejects(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """Messages that are not valid change envelopes, with their raw text."""
     once = one_per_message if dedupe else (lambda d: d)
-    return once(_checked(raw).filter(~F.col("valid")).select(*MESSAGE_ID, "value"))
+    return once(checked_changes(raw).filter(~F.col("valid")).select(*MESSAGE_ID, "value"))
 
 
 def shop_changes(changes: DataFrame, database: str = "shop") -> DataFrame:

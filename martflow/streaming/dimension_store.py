@@ -1,17 +1,11 @@
-"""Dimension tables kept current by a stream, as committed snapshots.
+"""Dimension tables kept current by a stream.
 
-Each micro-batch folds its routed changes into the latest snapshot and writes the result as a new
-snapshot folder, then a commit record naming it, the batch id and the latest arrival time seen.
-Readers take the snapshot of the highest committed batch, so a snapshot being read is never
-rewritten, and a micro-batch retried after a failure finds its commit record and is skipped.
-Dimension tables are catalogue-sized; each snapshot is a full rewrite.
+Each micro-batch folds its routed changes into the stored rows that share a bucket with them. The commit
+notes the latest arrival time seen, so that a rule change empties its table once, when it is due.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,56 +13,24 @@ from martflow.operators.dimensions import apply_dim_changes, route_dim_changes
 from martflow.sources import rules as R
 from martflow.sources.change_feed import MARKER_TYPES, parse_changes, shop_changes
 from martflow.sources.topics import one_per_message
+from martflow.streaming.tables import KeyedTable
 
-COMMIT_SCHEMA = "batch_id bigint, snapshot string, high_water_us bigint"
 ROW_SCHEMA = "sink_table string, row_key string, attrs map<string,string>"
 
 
-class DimensionStore:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits/*")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None  # no commit yet
-
-    def last_commit(self):
-        commits = self._commits()
-        if commits is None:
-            return None
-        return commits.orderBy(F.col("batch_id").desc()).first()
+def dimension_table(spark: SparkSession, root: str) -> KeyedTable:
+    """The dimension rows kept below ``root``."""
+    return KeyedTable(spark, root, ROW_SCHEMA, ["sink_table", "row_key"])
 
-    def current(self) -> DataFrame:
-        """The latest committed dimension rows."""
-        last = self.last_commit()
-        if last is None:
-            return self.spark.createDataFrame([], ROW_SCHEMA)
-        return self.spark.read.schema(ROW_SCHEMA).parquet(last.snapshot)
 
-    def commit(self, batch_id: int, rows: DataFrame, high_water_us: int) -> None:
-        # every attempt has its own names, so one that was cut off is not in the way of the next
-        attempt = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        snapshot = f"{self.root}/snapshot-{attempt}"
-        rows.write.parquet(snapshot)
-        record = self.spark.createDataFrame([(batch_id, snapshot, high_water_us)], COMMIT_SCHEMA)
-        record.coalesce(1).write.json(f"{self.root}/_commits/{attempt}")
-
-
-def fold_batch(store: DimensionStore, batch: DataFrame, batch_id: int, rules_dir: str, null_overwrites: bool = False) -> None:
+def fold_batch(store: KeyedTable, batch: DataFrame, batch_id: int, rules_dir: str, null_overwrites: bool = False) -> None:
     """Apply one micro-batch of raw change messages to the store, by the rules as they are now.
 
     Any change of the business database moves time on, so a rule change takes effect even while its
     own table is quiet.
     """
-    last = store.last_commit()
-    if last is not None and last.batch_id >= batch_id:
-        return
-    prev_hw = last.high_water_us if last is not None else None
+    note = store.log.before(batch_id)[1]
+    prev_hw = int(note) if note else None
     every = shop_changes(parse_changes(batch)).persist()
     high = every.agg(F.max(F.unix_micros("arrival_time"))).first()[0]
     if high is None:
@@ -84,26 +46,17 @@ def fold_batch(store: DimensionStore, batch: DataFrame, batch_id: int, rules_dir
     kept = routed.join(due, "sink_table", "left").filter(
         F.col("reset_us").isNull() | (F.unix_micros("arrival_time") >= F.col("reset_us"))
     ).drop("reset_us")
-    stored = store.current().join(due.select("sink_table"), "sink_table", "left_anti")
-    as_changes = stored.select(
-        F.lit(-1).alias("topic_partition"), F.lit(-1).cast("bigint").alias("topic_offset"),
-        F.timestamp_micros(F.lit(0)).alias("arrival_time"), F.lit("insert").alias("type"),
-        "sink_table", "row_key", F.col("attrs").alias("cells"),
-    )
-    merged = apply_dim_changes(as_changes.unionByName(kept), null_overwrites)
-    store.commit(batch_id, merged, max(high, prev_hw or high))
-    every.unpersist()
-
-
-def dim_sync_stream(changes_raw: DataFrame, store_root: str, rules_dir: str, checkpoint: str,
-                    trigger: dict | None = None, null_overwrites: bool = False):
-    """Start the streaming dimension sync; every micro-batch reads the rules again."""
-    store = DimensionStore(changes_raw.sparkSession, store_root)
-    return (
-        changes_raw.writeStream.foreachBatch(
-            lambda df, batch_id: fold_batch(store, df, batch_id, rules_dir, null_overwrites)
+    emptied = [r.sink_table for r in due.select("sink_table").collect()]  # one row per rule change that is due
+    kept = kept.persist()
+
+    def fold(stored: DataFrame) -> DataFrame:
+        as_changes = stored.where(~F.col("sink_table").isin(emptied)).select(
+            F.lit(-1).alias("topic_partition"), F.lit(-1).cast("bigint").alias("topic_offset"),
+            F.timestamp_micros(F.lit(0)).alias("arrival_time"), F.lit("insert").alias("type"),
+            "sink_table", "row_key", F.col("attrs").alias("cells"),
         )
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"processingTime": "5 seconds"}))
-        .start()
-    )
+        return apply_dim_changes(as_changes.unionByName(kept), null_overwrites)
+
+    store.rewrite(batch_id, None if emptied else kept, fold, note=str(max(high, prev_hw or high)))
+    kept.unpersist()
+    every.unpersist()

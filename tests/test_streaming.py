@@ -1,41 +1,54 @@
-"""Streams must give the same rows however their input is cut into files."""
+"""Streams keep every message once, however their input is cut and however late copies land."""
 
 import datetime as dt
+from collections import Counter
 
+from martflow.operators.trade_facts import CART_COLUMNS, cart_additions
+from martflow.plans import log_jobs
+from martflow.sources.change_feed import parse_changes, shop_changes
 from martflow.sources.topics import TOPIC_SCHEMA
-from martflow.streaming import jobs as S
-from martflow.streaming.dimension_store import DimensionStore, fold_batch
-from martflow.streaming.sources import landed_topic_stream
+from martflow.streaming.dimension_store import dimension_table, fold_batch
+from martflow.streaming.log_split import LogSplitStream
+from martflow.streaming.orders import OrderStream
+from martflow.streaming.tables import FactStream, KeyedTable
 from tests.landed import T0, change, log_record, ms, write_inputs
 
 
-def _land(spark, folder, files):
-    """Each file holds (offset, minute of arrival, value) rows; files are read one by one."""
-    for rows in files:
-        rows = [(0, offset, T0 + dt.timedelta(minutes=minute), value) for offset, minute, value in rows]
-        spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
-    return landed_topic_stream(spark, folder)
+def landed(spark, rows):
+    """Rows are (offset, second of arrival, value)."""
+    rows = [(0, offset, T0 + dt.timedelta(seconds=second), value) for offset, second, value in rows]
+    return spark.createDataFrame(rows, TOPIC_SCHEMA)
 
 
-def _run(spark, stream, tmp_path):
-    query = S.append_to_parquet(stream, f"{tmp_path}/sink", f"{tmp_path}/checkpoint", trigger={"availableNow": True})
-    query.awaitTermination(300)
-    assert query.exception() is None
-    return sorted(r.topic_offset for r in spark.read.parquet(f"{tmp_path}/sink").collect())
-
-
-def test_copies_and_old_messages_in_later_files(spark, tmp_path):
-    S.use_rocksdb_state(spark)
+def test_copies_and_old_messages_in_later_batches(spark, tmp_path):
     cart = change("cart_info", "insert", ms(1) // 1000, {"id": 1, "user_id": 1, "sku_id": 7, "sku_num": 1})
-    files = [[(5000, 600, cart), (5001, 600, cart), (5001, 600, cart)], [(5000, 600, cart), (3, 1, cart)], [(3, 1, cart), (4, 2, cart)]]
-    assert _run(spark, S.cart_add_stream(_land(spark, f"{tmp_path}/in", files)), tmp_path) == [3, 4, 5000, 5001]
+    facts = lambda raw: cart_additions(shop_changes(parse_changes(raw)), dedupe=False).select(*CART_COLUMNS)
+    batches = [[(70_000, 600, cart), (70_001, 600, cart), (70_001, 600, cart)], [(70_000, 600, cart), (0, 1, cart)], [(0, 1, cart), (4, 2, cart)]]
+    for number, batch in enumerate(batches):
+        stream = FactStream(spark, str(tmp_path), facts)  # a new one each time, as after a restart
+        stream.add(landed(spark, batch), number)
+        stream.add(landed(spark, batch), number)
+    assert sorted(r.topic_offset for r in stream.table.current().collect()) == [0, 4, 70_000, 70_001]
 
 
-def test_page_copies_in_later_files(spark, tmp_path):
-    S.use_rocksdb_state(spark)
-    page = log_record("m", ms(1))
-    files = [[(0, 1, page), (1, 1, page)], [(0, 1, page), (1, 1, page), (2, 3, page)]]
-    assert _run(spark, S.page_stream(_land(spark, f"{tmp_path}/in", files)), tmp_path) == [0, 1, 2]
+def test_log_split_from_one_parse(spark, tmp_path):
+    logs = [
+        log_record("m", ms(2), "1", page={"page_id": "home"}, err={"error_code": 5}, displays=[{"item": "1"}, 3], actions=[{"action_id": "x"}]),
+        log_record("m", ms(1), "1", start={"entry": "icon"}), None, log_record("m", ms(2), "1", displays=[{"item": "2"}]), "{",
+    ]
+    folder = write_inputs(spark, f"{tmp_path}/in", app_log=logs)
+    rows = [(i, i, v) for i, v in enumerate(logs)]
+    stream = LogSplitStream(spark, f"{tmp_path}/out")
+    for number, batch in enumerate([rows[:2], rows[1:]]):
+        stream.add(landed(spark, batch), number)
+    jobs = {"page": "base_log_split", "start": "start_log_facts", "err": "error_log_facts", "display": "display_facts",
+            "action": "action_facts", "rejects": "log_rejects"}
+    whole = log_jobs.log_split(spark, folder)
+    for name, job in jobs.items():
+        want = getattr(log_jobs, job)(spark, folder)
+        for got in (stream.outputs[name].current(), whole[name]):
+            assert Counter(got.select(*want.columns).collect()) == Counter(want.collect()), name
+        assert want.count()
 
 
 def test_rule_delete_applies_while_its_table_is_quiet(spark, tmp_path):
@@ -44,8 +57,53 @@ def test_rule_delete_applies_while_its_table_is_quiet(spark, tmp_path):
     at = int((T0 + dt.timedelta(minutes=5)).timestamp() * 1000)
     rules = write_inputs(spark, f"{tmp_path}/rules", dim_rules=[("t1", "dim_t1", "id", "info", "id")],
                          rule_changes=[(1, "table_process_dim", "d", rule, None, at)])
-    store = DimensionStore(spark, f"{tmp_path}/store")
+    store = dimension_table(spark, f"{tmp_path}/store")
     for number, (minute, table) in enumerate([(1, "t1"), (9, "other")]):
-        value = change(table, "insert", ms(1) // 1000, {"id": 1})
-        fold_batch(store, spark.createDataFrame([(0, number, T0 + dt.timedelta(minutes=minute), value)], TOPIC_SCHEMA), number, rules)
+        fold_batch(store, landed(spark, [(number, minute * 60, change(table, "insert", ms(1) // 1000, {"id": 1}))]), number, rules)
         assert store.current().count() == 1 - number
+
+
+def test_keyed_table_rewrites_touched_buckets_and_removes_old_parts(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, v string", ["id"], buckets=8)
+    for number in range(4):
+        rows = spark.createDataFrame([(i, f"{number}") for i in range(0, 40 if number == 0 else 2)], "id bigint, v string")
+        put = lambda stored, rows=rows: stored.join(rows, "id", "left_anti").unionByName(rows)
+        table.rewrite(number, rows, put)
+        table.rewrite(number, rows, lambda stored: stored.limit(0))  # the same micro-batch again
+    values = dict(table.current().collect())
+    assert len(values) == 40 and values[0] == values[1] == "3" and set(values.values()) == {"0", "3"}
+    assert table.current(before=3).where("v = '2'").count() == 2
+    assert len([p for p in tmp_path.iterdir() if p.name != "_commits"]) == 3
+    assert sorted(KeyedTable(spark, str(tmp_path), "id bigint, v string", ["id"], buckets=8).current().collect()) == sorted(values.items())
+
+
+def orders():
+    """Six orders, made up: 0 to 3 are paid in time, 4 has its header too late, and order 0 comes in two versions."""
+    t, rows = ms(1, 0) // 1000, []
+    put = lambda second, *change_of: rows.append((len(rows), second, change(*change_of)))
+    for i in range(6):
+        s = i * 100
+        put(s, "order_info", "insert", t + s + (9 if i == 4 else 0), {"id": i, "user_id": i, "province_id": 3})
+        put(s + 1, "order_detail", "insert", t + s, {"id": 10 + i, "order_id": i, "sku_id": 7, "order_price": 2.5, "sku_num": 2, "split_total_amount": 5})
+        if i < 4:
+            put(s + 2, "payment_info", "update", t + s + 5, {"order_id": i, "payment_type": "1101", "payment_status": "1602"}, {"payment_status": "1601"})
+        if i == 0:
+            put(s + 3, "order_detail", "insert", t + s + 2, {"id": 10, "order_id": 0, "sku_id": 7, "order_price": 2, "sku_num": 2, "split_total_amount": 4})
+    put(590, "order_detail", "insert", t, {"id": 11, "order_id": 0, "sku_id": 8, "split_total_amount": 1})  # late
+    return rows
+
+
+def test_order_lines_payments_and_sales_however_cut(spark, tmp_path):
+    rows, found = orders(), []
+    for cuts in ([], [2, 9]):
+        stream = OrderStream(spark, f"{tmp_path}/{len(cuts)}")
+        for number, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(rows)])):
+            stream.add(landed(spark, rows[a:b]), number)
+        stream.finish()
+        lines = {r.id: str(r.split_total_amount) for r in stream.lines.current().collect()}
+        paid = sorted(r.id for r in stream.paid.current().collect())
+        sales = sorted((r.stt[11:], r.order_count, str(r.order_amount)) for r in stream.provinces.current().collect())
+        found.append((lines, paid, sales, stream.skus.current().count()))
+    lines = {"10": "4.00", "11": "5.00", "12": "5.00", "13": "5.00", "15": "5.00"}
+    sales = [("00:00:00", 1, "4.00"), ("00:01:40", 1, "5.00"), ("00:03:20", 1, "5.00"), ("00:05:00", 1, "5.00"), ("00:08:20", 1, "5.00")]
+    assert found == [(lines, ["10", "11", "12", "13"], sales, 5)] * 2
