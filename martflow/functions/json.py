@@ -13,9 +13,23 @@ from pyspark.sql import functions as F
 TEXT_MAP = "map<string,string>"
 
 
+# An array is put around a message, with one more element, so that text behind its first value shows up.
+LAST_SECTION = "_last"
+# a number outside of strings, after all that may come before it
+NUMBER = r'\G((?:[^"\d-]|"(?:[^"\\]|\\.)*+")*+)(-?\d[\d.eE+-]*)'
+# numbers whose text a variant doesn't keep: with a fraction or an exponent; those with too many digits even change
+WRITTEN_FREELY = r"[:\[,]\s*-?\d+[.eE]|\d{38}"
+TOO_LONG = r"\d[\d.]{37}"
+
+
 def parse(value: Column | str) -> Column:
-    """Variant of a JSON text, null when the text is null or not valid JSON."""
-    return F.try_parse_json(F.col(value) if isinstance(value, str) else value)
+    """Variant of a message: an array of the message's value and 0. Null when the text is not valid JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), F.col(value) if isinstance(value, str) else value, F.lit(",0]")))
+
+
+def holds_one_value(parsed: Column) -> Column:
+    """Whether a parsed message is a single JSON value."""
+    return (F.try_variant_get(parsed, "$[1]", "int") == 0) & F.try_variant_get(parsed, "$[2]", "variant").isNull()
 
 
 def with_parsed(df: DataFrame, value: str, out: str, parser=None) -> DataFrame:
@@ -32,14 +46,37 @@ def with_parsed(df: DataFrame, value: str, out: str, parser=None) -> DataFrame:
 
 
 def sections(value: Column, names: list[str]) -> Column:
-    """The named top-level sections of a JSON object text, each as a variant.
+    """The named top-level sections of a JSON object text, each as a variant, as the first element of an array.
 
     Only these sections are materialized; the rest of the text is scanned but not built, which is
-    much cheaper than parsing whole messages when jobs read a few sections of large records.
-    ``_corrupt`` holds the text when it is not valid JSON.
+    much cheaper than parsing whole messages when jobs read a few sections of large records. ``one_record``
+    gives the sections of a text that is a single object.
     """
-    schema = ", ".join([f"`{n}` variant" for n in names] + ["_corrupt string"])
-    return F.from_json(value, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"})
+    schema = ", ".join(f"`{n}`: variant" for n in names)
+    wrapped = F.concat(F.lit("["), value, F.lit(f',{{"{LAST_SECTION}":1}}]'))
+    return F.from_json(wrapped, f"array<struct<{schema}, {LAST_SECTION}: int>>", {"allowSingleQuotes": "false"})
+
+
+def one_record(found: Column) -> Column:
+    """The sections found in a text, null unless it is one valid JSON object."""
+    return F.when((F.size(found) == 2) & (F.get(found, F.lit(1))[LAST_SECTION] == 1), F.get(found, F.lit(0)))
+
+
+def number_texts(value: Column, fields: dict[str, str], which: str) -> Column:
+    """The text maps (or arrays of them) of an object's ``fields``, with numbers as they are written.
+
+    Null unless the text has numbers that match ``which``, so few messages are parsed twice.
+    """
+    quoted = F.regexp_replace(value, NUMBER, '$1"$2"')
+    return F.from_json(F.when(value.rlike(which), quoted), ", ".join(f"`{name}` {kind}" for name, kind in fields.items()))
+
+
+def as_written(values: Column, texts: Column) -> Column:
+    """A text map with the numbers among its ``values`` as they are in ``texts``, where that is known."""
+    def chosen(key: Column, value: Column) -> Column:
+        return F.when(value.rlike(r"^-?\d"), F.coalesce(texts[key], value)).otherwise(value)
+
+    return F.when(texts.isNull(), values).otherwise(F.transform_values(values, chosen))
 
 
 def is_object_text(value: Column | str) -> Column:

@@ -7,7 +7,7 @@ message is quarantined with the first reason that applies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions import json as J
@@ -30,16 +30,19 @@ def parse_app_log(raw: DataFrame, extra_sections: list[str] | None = None) -> Da
     """
     extra = OPTIONAL_SECTIONS if extra_sections is None else list(extra_sections)
     names = CORE_SECTIONS + extra
-    parsed = J.with_parsed(
-        raw.select(*MESSAGE_ID, "arrival_time", "value"), "value", "_r", lambda c: J.sections(c, names)
-    )
-    r = F.col("_r")
+    kinds = {n: f"array<{J.TEXT_MAP}>" if n in ("displays", "actions") else J.TEXT_MAP for n in names if n != "ts"}
+
+    def read(value: Column) -> Column:
+        return F.struct(J.sections(value, names).alias("found"), J.number_texts(value, kinds, J.WRITTEN_FREELY).alias("texts"))
+
+    parsed = J.with_parsed(raw.select(*MESSAGE_ID, "arrival_time", "value"), "value", "_r", read)
+    r, texts = J.one_record(F.col("_r.found")), F.col("_r.texts")
     common = r["common"]
     mid = J.text_field(common, "$.mid")
     ts = J.integer_field(r["ts"], "$")
-    page = J.object_map(r["page"], "$")
-    start = J.object_map(r["start"], "$")
-    malformed = r.isNull() | r["_corrupt"].isNotNull() | ~J.is_object_text("value")
+    page = J.as_written(J.object_map(r["page"], "$"), texts["page"])
+    start = J.as_written(J.object_map(r["start"], "$"), texts["start"])
+    malformed = r.isNull() | ~J.is_object_text("value")
     reason = (
         F.when(F.col("value").isNull(), F.lit("null"))
         .when(malformed, F.lit("not_json"))
@@ -47,17 +50,24 @@ def parse_app_log(raw: DataFrame, extra_sections: list[str] | None = None) -> Da
         .when(mid.isNull() | (mid == ""), F.lit("no_mid"))
         .when(ts.isNull(), F.lit("no_ts"))
     )
+
+    def items(name: str) -> Column:
+        found = J.object_array(r[name], "$")
+        return F.when(texts[name].isNull(), found).otherwise(
+            F.transform(found, lambda item, i: J.as_written(item, F.get(texts[name], i)))
+        )
+
     optional = {
-        "err": lambda: J.object_map(r["err"], "$"),
-        "displays": lambda: J.object_array(r["displays"], "$"),
-        "actions": lambda: J.object_array(r["actions"], "$"),
+        "err": lambda: J.as_written(J.object_map(r["err"], "$"), texts["err"]),
+        "displays": lambda: items("displays"),
+        "actions": lambda: items("actions"),
     }
     return parsed.select(
         *MESSAGE_ID,
         "arrival_time",
         "value",
         reason.alias("reason"),
-        J.object_map(common, "$").alias("common"),
+        J.as_written(J.object_map(common, "$"), texts["common"]).alias("common"),
         page.alias("page"),
         start.alias("start"),
         *[optional[n]().alias(n) for n in extra],

@@ -27,15 +27,16 @@ def checked_changes(raw: DataFrame) -> DataFrame:
     """Every landed message, parsed, with ``valid`` telling whether it is a change (copies not removed)."""
     parsed = J.with_parsed(raw.select(*MESSAGE_ID, "arrival_time", "value"), "value", "_v")
     v = F.col("_v")
-    old_kind = J.json_type(v, "$.old")
-    old = J.object_map(v, "$.old")
-    data = J.object_map(v, "$.data")
-    database = J.text_field(v, "$.database")
-    table = J.text_field(v, "$.table")
-    change_type = J.text_field(v, "$.type")
-    ts = J.integer_field(v, "$.ts")
+    texts = J.number_texts(F.col("value"), {"data": J.TEXT_MAP, "old": J.TEXT_MAP}, J.TOO_LONG)
+    old_kind = J.json_type(v, "$[0].old")
+    old = J.object_map(v, "$[0].old")
+    data = J.object_map(v, "$[0].data")
+    database = J.text_field(v, "$[0].database")
+    table = J.text_field(v, "$[0].table")
+    change_type = J.text_field(v, "$[0].type")
+    ts = J.integer_field(v, "$[0].ts")
     valid = (
-        v.isNotNull()
+        J.holds_one_value(v)
         & J.is_object_text("value")
         & database.isNotNull()
         & table.isNotNull()
@@ -53,8 +54,8 @@ def checked_changes(raw: DataFrame) -> DataFrame:
         table.alias("table_name"),
         change_type.alias("type"),
         ts.alias("ts"),
-        data.alias("data"),
-        old.alias("old"),
+        J.as_written(data, texts["data"]).alias("data"),
+        J.as_written(old, texts["old"]).alias("old"),
     )
 
 
