@@ -19,7 +19,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from martflow.plans import conversion_jobs, log_jobs, stream_audit, trade_jobs
+from martflow.plans import conversion_jobs, log_jobs, messages, stream_audit, trade_jobs
 from martflow.plans.warehouse import build_warehouse
 from martflow.session import build_session
 
@@ -28,7 +28,7 @@ PARTITIONS = {
     "keyword_window": ["cur_date"], "traffic_window": ["cur_date"], "home_detail_window": ["cur_date"],
     "login_window": ["cur_date"], "login_window_entry_only": ["cur_date"], "register_window": ["cur_date"],
     "cart_user_window": ["cur_date"], "sku_order_window": ["cur_date"], "province_order_window": ["cur_date"],
-    "base_db_route": ["sink_table"], "dim_sync": ["sink_table"], "dim_sync_null_overwrite": ["sink_table"],
+    "base_db_route": ["sink_table"], "topic_messages": ["topic"], "dim_sync": ["sink_table"], "dim_sync_null_overwrite": ["sink_table"],
 }
 
 BATCH_JOBS = {
@@ -49,6 +49,7 @@ BATCH_JOBS = {
             "daily_province_orders",
         ]),
         (conversion_jobs, ["session_conversion", "payment_delay_daily", "cart_to_order_conversion"]),
+        (messages, ["topic_messages"]),
         (stream_audit, ["late_row_counts"]),
     ]
     for name in names
