@@ -8,6 +8,7 @@ terms get fingerprints that differ in few bits; unrelated ones differ in about h
 from __future__ import annotations
 
 import math
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +19,6 @@ from martflow.llm.sharing import with_next
 
 BLANK = r"[\x20\x09-\x0D]+"
 BITS = 64
-HALF = BITS // 2
-LOWEST = (1 << HALF) + 1  # the lowest bit of both halves of a long
 
 
 def _long(value: int) -> Column:
@@ -38,20 +37,26 @@ def simhash(text: Column) -> Column:
         letters = F.length(word) + F.coalesce(F.length(following), F.lit(0))
         return F.struct(F.xxhash64(word, following).alias("hash"), letters.cast("bigint").alias("weight"))
 
-    def fingerprint(terms: Column) -> Column:
+    def decided(terms: Column, weight: Column, lanes: int) -> Column:
+        """The fingerprint, with the votes on ``lanes`` bits summed side by side in one long."""
+        width = BITS // lanes
+        lowest, whole = sum(1 << width * lane for lane in range(lanes)), (1 << width) - 1
+
         def ones(bit: Column) -> Column:
-            """The weights that vote 1 on ``bit`` and on the same bit of the upper half, in the halves of a long."""
-            return F.aggregate(terms, _long(0), lambda n, t: n + _right(t["hash"], bit).bitwiseAND(_long(LOWEST)) * t["weight"])
-
-        def bits(both: Column, bit: Column, half: Column) -> Column:
-            lower = F.call_function("shiftleft", (both.bitwiseAND(_long((1 << HALF) - 1)) > half).cast("bigint"), bit)
-            upper = F.call_function("shiftleft", (_right(both, HALF) > half).cast("bigint"), bit + HALF)
-            return lower.bitwiseOR(upper)
-
-        votes = F.transform(F.sequence(F.lit(0), F.lit(HALF - 1)), ones)
-        half = F.aggregate(terms, _long(0), lambda n, t: n + t["weight"]) / 2
-        decided = bound(half, lambda h: F.transform(votes, lambda both, bit: bits(both, bit, h)))
-        return F.aggregate(decided, _long(0), lambda made, more: made.bitwiseOR(more))
+            return F.aggregate(terms, _long(0), lambda n, t: n + _right(t["hash"], bit).bitwiseAND(_long(lowest)) * t["weight"])
+
+        def bits(sums: Column, bit: Column) -> Column:
+            won = [_right(sums, width * lane).bitwiseAND(_long(whole)) * 2 > weight for lane in range(lanes)]
+            placed = [F.call_function("shiftleft", w.cast("bigint"), bit + width * lane) for lane, w in enumerate(won)]
+            return reduce(Column.bitwiseOR, placed)
+
+        found = F.transform(F.transform(F.sequence(F.lit(0), F.lit(width - 1)), ones), bits)
+        return F.aggregate(found, _long(0), lambda made, more: made.bitwiseOR(more))
+
+    def fingerprint(terms: Column) -> Column:
+        weight = F.aggregate(terms, _long(0), lambda n, t: n + t["weight"])
+        # four sums of 15 bits fit in a long, and two of 31 bits for long texts; both give the same
+        return bound(weight, lambda w: F.when(w < 1 << 15, decided(terms, w, 4)).otherwise(decided(terms, w, 2)))
 
     return bound(bound(words, lambda w: F.zip_with(w, F.slice(w, F.lit(2), F.size(w)), term)), fingerprint)
 

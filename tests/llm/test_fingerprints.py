@@ -43,7 +43,7 @@ def plain_simhash(terms):
 
 
 def test_votes(spark):
-    docs = spark.createDataFrame([(prose(n),) for n in (1, 2, 3, 50, 400)] + [("",), (None,)], "text string")
+    docs = spark.createDataFrame([(prose(n),) for n in (1, 2, 3, 50, 400, 4_000, 9_000)] + [("",), (None,)], "text string")
     for r in docs.select("text", simhash(F.col("text")).alias("made")).collect():
         words = (r.text or "").split()
         pairs = spark.createDataFrame([*zip(words, [*words[1:], None])], "a string, b string")
