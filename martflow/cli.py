@@ -19,7 +19,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from martflow.plans import conversion_jobs, log_jobs, messages, stream_audit, trade_jobs
+from martflow.plans import conversion_jobs, log_jobs, messages, report_jobs, stream_audit, trade_jobs
 from martflow.plans.warehouse import build_warehouse
 from martflow.session import build_session
 
@@ -49,6 +49,9 @@ BATCH_JOBS = {
             "daily_province_orders",
         ]),
         (conversion_jobs, ["session_conversion", "payment_delay_daily", "cart_to_order_conversion"]),
+        (report_jobs, [
+            "new_device_retention", "promotion_results", "bought_together", "order_reconciliation", "daily_business_report",
+        ]),
         (messages, ["topic_messages"]),
         (stream_audit, ["late_row_counts"]),
     ]
