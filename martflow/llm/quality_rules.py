@@ -17,9 +17,11 @@ from martflow.llm.sharing import checkpointed
 
 BLANK = r"[\x20\x09-\x0D]+"
 FEATURES = ["word_length", "symbols", "dup_lines", "repeats"]
-# Spread that any language and source is granted per feature, so that a source without repeats does
-# not reject the first document that has one.
-LEAST_SPREAD = [0.12, 0.08, 0.12, 0.12]
+# Spread that any language and source is granted per feature. Word lengths always vary, by more than this.
+# Symbols and repeats are often absent from the whole core, and the first document that has one is no outlier.
+LEAST_SPREAD = [0.01, 0.08, 0.12, 0.12]
+# One in a million normal vectors of four features has a greater squared distance (chi-square quantile).
+FARTHEST = 33.4
 CORE = 0.75
 # Makes the covariance of the closest three quarters of normal vectors of four features that of all.
 CONSISTENCY = 1.49
@@ -112,7 +114,7 @@ def robust_centres(vectors: DataFrame, steps: int = 4) -> DataFrame:
     return centres.join(least, ["_group", "_start"]).drop("_start", "det")
 
 
-def quality_verdicts(docs: DataFrame, limit: float = 40.0) -> DataFrame:
+def quality_verdicts(docs: DataFrame, limit: float = FARTHEST) -> DataFrame:
     """Statistics and verdict of every row of ``docs`` (doc_id, text, lang, source).
 
     ``base_failed``: fewer than 10 words, or over a fifth of the words in windows that repeat. ``kept``:

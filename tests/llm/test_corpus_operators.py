@@ -83,6 +83,18 @@ def test_quality_rules_reject_symbols(spark):
     assert not got.pop(99) and all(got.values())
 
 
+def test_quality_rules_follow_the_spread_of_a_source(spark):
+    """The same text is an outlier where word lengths hardly vary, and none where they do."""
+    text = lambda letters, n=60: " ".join("".join(RANDOM.choices("abcdefgh", k=letters)) for _ in range(n))
+    varied = lambda: text(RANDOM.randint(3, 9))
+    even = lambda: text(5, 50) + " " + text(RANDOM.randint(4, 6), 10)
+    rows = [(i, make(), "en", source) for source, make in (("even", even), ("varied", varied)) for i in range(80)]
+    long = text(9)
+    docs = spark.createDataFrame(rows + [(99, long, "en", "even"), (99, long, "en", "varied")], "doc_id long, text string, lang string, source string")
+    found = quality_verdicts(docs).where("doc_id = 99").select("kept").collect()
+    assert sorted(r.kept for r in found) == [False, True]
+
+
 def test_source_mix(docs, no_docs):
     got = mixed(docs).collect()
     assert len(got) == len(ODD + PLAIN) and all(r.taken <= 2 * r["size"] for r in got)
