@@ -92,10 +92,8 @@ def keyword_tokens(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def search_tokens(searches: DataFrame, words: DataFrame) -> DataFrame:
     """Tokens of search views, Han text split by the word list."""
-    pattern = segment.token_pattern(segment.dictionary_words(words))
-    exploded = searches.select(
-        *MESSAGE_ID, "ts", F.posexplode_outer(segment.tokens(F.col("item"), pattern)).alias("pos", "keyword")
-    )
+    split = segment.splitter(words, "item")(searches)
+    exploded = split.select(*MESSAGE_ID, "ts", F.posexplode_outer("tokens").alias("pos", "keyword"))
     return exploded.select(*MESSAGE_ID, F.coalesce("pos", F.lit(0)).alias("pos"), "keyword", "ts")
 
 
