@@ -43,7 +43,7 @@ GROUP BY a.sku_id, b.sku_id
 """
 
 LAST_PAYMENTS = f"""last_payments AS (
-    SELECT order_id, total_amount, ts FROM ({trade_sql.SUCCESSFUL_PAYMENTS_SQL}) p
+    SELECT order_id, user_id, total_amount, ts FROM ({trade_sql.SUCCESSFUL_PAYMENTS_SQL}) p
     JOIN (SELECT DISTINCT topic_partition, topic_offset, arrival_time FROM db_changes) USING (topic_partition, topic_offset)
     WHERE order_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY arrival_time DESC, topic_partition DESC, topic_offset DESC) = 1
@@ -86,3 +86,64 @@ SELECT report_date, count(*) FILTER (part = 'v') AS page_views, count(DISTINCT m
     coalesce(sum(amount) FILTER (part = 'p'), 0) AS paid_amount
 FROM dated GROUP BY report_date
 """
+
+ORDER_STATUS_TIMELINE_SQL = trade_sql.CHANGES + trade_sql.DIMS_BODY + r"""
+, seen AS (
+    SELECT json_extract_string(data, '$.id') AS order_id, json_extract_string(data, '$.order_status') AS order_status, ts AS reached, NULL AS logged
+    FROM shop WHERE table_name = 'order_info' AND type <> 'delete'
+    UNION ALL SELECT json_extract_string(data, '$.order_id'), json_extract_string(data, '$.order_status'), NULL, ts
+    FROM shop WHERE table_name = 'order_status_log' AND type = 'insert'
+), times AS (
+    SELECT order_id, order_status, min(reached) AS reached_ts, min(logged) AS logged_ts
+    FROM seen WHERE order_id IS NOT NULL AND order_status IS NOT NULL GROUP BY ALL
+), steps AS (
+    SELECT *, (SELECT min(u.reached_ts) FROM times u WHERE u.order_id = t.order_id AND u.reached_ts > t.reached_ts) AS next_ts FROM times t
+)
+SELECT order_id, order_status, dic_name AS status_name, reached_ts, logged_ts, next_ts, next_ts - reached_ts AS seconds_to_next
+FROM steps LEFT JOIN dic ON dic_code = order_status
+"""
+
+DISPLAY_OPEN_RATES_SQL = f"""
+WITH {PAGES}, arrived AS (SELECT DISTINCT topic_partition, topic_offset, arrival_time FROM app_log), shown AS (
+    SELECT d.*, p.sid, p.day, a.arrival_time FROM ({log_sql.DISPLAY_FACTS_SQL}) d
+    JOIN pages p USING (topic_partition, topic_offset) JOIN arrived a USING (topic_partition, topic_offset)
+), opened AS (
+    SELECT d.topic_partition, d.topic_offset, d.pos
+    FROM pages v JOIN shown d ON d.mid = v.mid AND d.sid = v.sid AND d.item = v.item AND d.item_type = v.item_type AND d.ts < v.ts
+    WHERE v.page_id = 'good_detail'
+    QUALIFY row_number() OVER (PARTITION BY v.topic_partition, v.topic_offset
+        ORDER BY d.ts DESC, d.arrival_time DESC, d.topic_partition DESC, d.topic_offset DESC, d.pos DESC) = 1
+)
+SELECT day AS display_date, display_type, pos_id, count(*) AS displays, count(o.pos) AS opened, count(o.pos) / count(*) AS open_rate
+FROM shown LEFT JOIN (SELECT DISTINCT * FROM opened) o USING (topic_partition, topic_offset, pos)
+GROUP BY ALL
+"""
+
+USER_PROFILES_SQL = f"""
+WITH {LINES}, {LAST_PAYMENTS}, dims AS ({trade_sql.DIM_SYNC_SQL}), sku AS ({trade_sql.SKU_DIMENSION_WIDE_SQL}),
+known AS (
+    SELECT row_key AS user_id, attrs['user_level'] AS user_level, attrs['gender'] AS gender, attrs['birthday'] AS birthday
+    FROM dims WHERE sink_table = 'dim_user_info'
+), visits AS (
+    SELECT uid AS user_id, count(*) AS page_views, max(ts) AS last_visit_ts FROM ({log_sql.BASE_LOG_SPLIT_SQL}) GROUP BY uid
+), carts AS (
+    SELECT user_id, count(*) AS cart_additions FROM ({trade_sql.CART_ADD_FACTS_SQL}) GROUP BY user_id
+), bought AS (
+    SELECT user_id, count(DISTINCT order_id) AS orders, sum(coalesce(split_total_amount, 0)) AS order_amount,
+        min(ts) AS first_order_ts, max(ts) AS last_order_ts FROM lines GROUP BY user_id
+), tops AS (
+    SELECT user_id, category1_id AS top_category1_id FROM lines JOIN sku USING (sku_id) WHERE category1_id IS NOT NULL
+    GROUP BY user_id, category1_id
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY sum(coalesce(split_total_amount, 0)) DESC, category1_id) = 1
+), paid AS (
+    SELECT user_id, sum(coalesce(total_amount, 0)) AS paid_amount FROM last_payments GROUP BY user_id
+), commented AS (
+    SELECT user_id, count(*) AS comments FROM ({trade_sql.COMMENT_FACTS_SQL}) GROUP BY user_id
+)
+SELECT user_id, user_level, gender, birthday, coalesce(page_views, 0) AS page_views, last_visit_ts,
+    coalesce(cart_additions, 0) AS cart_additions, coalesce(orders, 0) AS orders, coalesce(order_amount, 0) AS order_amount,
+    first_order_ts, last_order_ts, top_category1_id, coalesce(paid_amount, 0) AS paid_amount, coalesce(comments, 0) AS comments
+FROM known FULL JOIN visits USING (user_id) FULL JOIN carts USING (user_id) FULL JOIN bought USING (user_id)
+LEFT JOIN tops USING (user_id) FULL JOIN paid USING (user_id) FULL JOIN commented USING (user_id)
+WHERE user_id IS NOT NULL
+"""
