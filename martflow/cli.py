@@ -19,7 +19,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from martflow.plans import conversion_jobs, log_jobs, messages, report_jobs, stream_audit, trade_jobs
+from martflow.plans import behaviour_jobs, conversion_jobs, log_jobs, messages, report_jobs, stream_audit, trade_jobs
 from martflow.plans.warehouse import build_warehouse
 from martflow.session import build_session
 
@@ -50,8 +50,10 @@ BATCH_JOBS = {
         ]),
         (conversion_jobs, ["session_conversion", "payment_delay_daily", "cart_to_order_conversion"]),
         (report_jobs, [
-            "new_device_retention", "promotion_results", "bought_together", "order_reconciliation", "daily_business_report",
+            "new_device_retention", "promotion_results", "bought_together", "order_reconciliation", "order_status_timeline",
+            "daily_business_report",
         ]),
+        (behaviour_jobs, ["display_open_rates", "automated_devices", "user_profiles"]),
         (messages, ["topic_messages"]),
         (stream_audit, ["late_row_counts"]),
     ]
@@ -87,6 +89,7 @@ def run_stream(spark, job: str, args) -> None:
     from martflow.streaming.orders import OrderStream
     from martflow.streaming.sources import kafka_topic_stream, landed_topic_stream
     from martflow.streaming.tables import FactStream, run_stream
+    from martflow.streaming.unpaid_orders import UnpaidOrders
 
     def topic(path: str | None, kafka_topic: str | None):
         if args.kafka_servers and kafka_topic:
@@ -129,6 +132,7 @@ def run_stream(spark, job: str, args) -> None:
         "base_db_route": lambda: facts(lambda c: route_fact_changes(c, fact_rules(), dedupe=False)),
         "change_rejects": lambda: FactStream(spark, args.output, lambda raw: change_rejects(raw, dedupe=False)).add,
         "orders_and_sales": lambda: OrderStream(spark, args.output).add,
+        "unpaid_order_alerts": lambda: UnpaidOrders(spark, args.output).add,
         "dim_sync": lambda: synced(False),
         "dim_sync_null_overwrite": lambda: synced(True),
     }

@@ -442,3 +442,16 @@ SELECT """ + WINDOW_LABELS + r""", register_ct
 FROM (SELECT CAST(reg_s AS BIGINT) * 1000 - (CAST(reg_s AS BIGINT) * 1000) % 10000 AS w, count(*) AS register_ct
       FROM regs GROUP BY ALL)
 """
+
+UNPAID_ORDER_ALERTS_SQL = CHANGES + PAYMENTS_BODY + f"""
+, placed AS (
+    SELECT {_txt('data', 'id')} AS order_id, min(ts) AS placed_ts,
+        arg_max(struct_pack(u := {_txt('data', 'user_id')}, a := {_money('data', 'total_amount')}), ord) AS header
+    FROM shop WHERE table_name = 'order_info' AND type = 'insert' AND {_txt('data', 'id')} IS NOT NULL GROUP BY 1
+), paid AS (
+    SELECT order_id, min(ts) AS paid_ts FROM payments GROUP BY order_id
+)
+SELECT order_id, header.u AS user_id, header.a AS total_amount, placed_ts, placed_ts + 900 AS due_ts, paid_ts
+FROM placed LEFT JOIN paid USING (order_id)
+WHERE placed_ts + 905 <= (SELECT max(ts) FROM shop) AND (paid_ts IS NULL OR paid_ts > placed_ts + 900)
+"""

@@ -95,6 +95,13 @@ class KeyedTable:
         ]
         return reduce(DataFrame.unionAll, parts) if parts else self.spark.createDataFrame([], self.schema)
 
+    def buckets_of(self, keys: DataFrame) -> list[int]:
+        return [r[0] for r in keys.select(self._bucket()).distinct().collect()]
+
+    def rows_of(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """The stored rows that have one of ``keys``; other buckets are not read."""
+        return self.current(before, self.buckets_of(keys)).join(keys.select(*self.keys).distinct(), self.keys, "left_semi")
+
     def rewrite(
         self, batch_id: int, touched: DataFrame | None, fold: Callable[[DataFrame], DataFrame], note: str | None = None
     ) -> None:
@@ -107,7 +114,7 @@ class KeyedTable:
         if touched is None:
             chosen = list(range(self.buckets))
         else:
-            chosen = [r[0] for r in touched.select(self._bucket()).distinct().collect()]
+            chosen = self.buckets_of(touched)
         parts = dict(self.log.before(batch_id)[0])
         if chosen:
             folder = self.log.new_folder(batch_id)
