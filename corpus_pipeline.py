@@ -1,6 +1,8 @@
 """Prepares a document corpus for training: each stage works on what the one before it kept.
 
-``run(spark, folder)`` applies the stages to ``documents`` of a folder of landed tables.
+``run(spark, folder)`` applies the stages to ``documents`` of a folder of landed tables. All stages take null ids,
+texts and sources, repeated rows, columns of any name and an empty table. Null and empty texts pass all filters; the mix
+takes no words of them, so it leaves them out.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies: the smallest id, null last. Texts without words all stay."""
     return one_of_each(docs)
 
 
@@ -36,12 +38,12 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them."""
+    """Documents as often as the mix of sources takes them; rows without a source are a source of their own."""
     return repeated_by_mix(docs)
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with their shard, 0 to 15."""
+    """Documents with their ``shard``, 0 to 15, in place of any such column. Equal ids share a shard, nulls too."""
     return docs.withColumn("shard", shard_of(F.col("doc_id"), 16))
 
 

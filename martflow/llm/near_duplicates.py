@@ -231,8 +231,9 @@ def one_of_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     found = near_duplicates(docs, shingle_words, percent)
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
     kept = found.where("component is not null").groupBy("component").agg(F.min(order).alias("_kept")).select("_kept")
-    marked = docs.withColumn("_hash", F.xxhash64("text"))
-    same = marked["doc_id"].eqNullSafe(F.col("_kept.doc_id")) & (marked["_hash"] == F.col("_kept.text_hash"))
-    kept = marked.join(kept, same).drop("_kept").dropDuplicates(["doc_id", "_hash"])
-    blank = marked.where(~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)))
-    return kept.unionByName(blank).drop("_hash")
+    # each document in one column, so that names of its columns can't clash with those used here
+    marked = docs.select(F.struct("*").alias("doc")).withColumns({"doc_id": F.col("doc.doc_id"), "text_hash": F.xxhash64("doc.text")})
+    same = marked["doc_id"].eqNullSafe(F.col("_kept.doc_id")) & (marked["text_hash"] == F.col("_kept.text_hash"))
+    kept = marked.join(kept, same).dropDuplicates(["doc_id", "text_hash"]).select("doc")
+    blank = marked.where(~F.coalesce(F.col("doc.text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))).select("doc")
+    return kept.union(blank).select("doc.*")

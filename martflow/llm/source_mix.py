@@ -104,14 +104,15 @@ def mixed(
 def repeated_by_mix(docs: DataFrame, **settings) -> DataFrame:
     """``docs`` with every row as often as the mix takes it, to the nearest whole time; columns stay.
 
-    Rows without words go, as the mix takes no words of them.
+    A row of which the mix takes less than half comes once. Rows of which it takes nothing go, and so do those
+    without words.
     """
-    times = F.round(F.sum("taken") / F.greatest(F.sum("size"), F.lit(1))).cast("int")
-    taken = mixed(docs, **settings).groupBy("doc_id", "source", "text_hash").agg(times.alias("_times")).where("_times > 0")
-    taken = taken.select(F.struct("doc_id", "source", "text_hash").alias("_row"), "_times")
+    times = F.greatest(F.lit(1), F.round(F.sum("taken") / F.greatest(F.sum("size"), F.lit(1)))).cast("int")
+    taken = mixed(docs, **settings).where("taken > 0").groupBy("doc_id", "source", "text_hash").agg(times.alias("times"))
+    # each document in one column, so that names of its columns can't clash with those used here
+    rows = docs.select(F.struct("*").alias("doc"))
     same = (
-        docs["doc_id"].eqNullSafe(F.col("_row.doc_id")) & docs["source"].eqNullSafe(F.col("_row.source"))
-        & (F.xxhash64(docs["text"]) == F.col("_row.text_hash"))
+        F.col("doc.doc_id").eqNullSafe(taken["doc_id"]) & F.col("doc.source").eqNullSafe(taken["source"])
+        & (F.xxhash64("doc.text") == taken["text_hash"])
     )
-    rows = docs.join(taken, same).withColumn("_time", F.explode(F.sequence(F.lit(1), "_times")))
-    return rows.drop("_row", "_times", "_time")
+    return rows.join(taken, same).select("doc", F.explode(F.sequence(F.lit(1), "times"))).select("doc.*")
