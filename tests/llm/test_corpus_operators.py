@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martflow.llm import texts
-from martflow.llm.decontaminate import benchmark_matches
+from martflow.llm.decontaminate import RADIUS, Items, benchmark_matches
 from martflow.llm.line_dedup import repeated_lines, without_lines
 from martflow.llm.near_duplicates import near_duplicates, one_of_each
 from martflow.llm.pairwise_quality import learned_ranking, quality_score
@@ -153,6 +153,19 @@ def test_benchmark_matches(spark, docs, no_docs):
     assert docs.where(F.size(benchmark_matches(F.col("text"), items.limit(0))) > 0).count() == 0
 
 
+def test_all_items_within_the_radius_are_found():
+    draw = np.random.default_rng(4)
+    items = Items(list(range(600)), pa.array([prose(12) for _ in range(600)]))
+    query = draw.integers(0, 256, 16, dtype=np.uint8)
+    for i in range(300):  # at 0 to 60 bits from the query
+        changed = np.zeros(128, np.uint8)
+        changed[draw.choice(128, i % 61, replace=False)] = 1
+        items.prints[i] = query ^ np.packbits(changed)
+    items.index_blocks()
+    near = np.flatnonzero(np.bitwise_count(items.prints ^ query).sum(1) <= RADIUS)
+    assert items.within_radius(query).tolist() == near.tolist() and len(near) >= 160
+
+
 def test_repeated_lines(spark, no_docs):
     rows = [
         (1, "a b c d e f\nshort line\na b c d e f"), (2, "a b X d e f\nshort line"), (3, "a b c d e f g\nb a c d e f"), (4, None), (None, ""),
