@@ -1,9 +1,9 @@
 """Benchmark passages in documents, by SimHash over item-sized windows.
 
 Wherever a document has a shingle of a benchmark item, the window that lines up with the item gets a
-128-bit fingerprint of its weighted shingles. Fingerprints are looked up in eight blocks of 16 bits: any two
-within 31 bits have a block in which at most three bits differ. Whatever lies within that radius is compared
-shingle by shingle. Windows without any shingle of an item are never looked at.
+128-bit fingerprint of its weighted shingles. Fingerprints are looked up in 32 blocks of four bits: any
+two within 31 bits share a block. Whatever lies within that radius is compared shingle by shingle.
+Windows without any shingle of an item are never looked at.
 """
 
 from __future__ import annotations
@@ -18,16 +18,11 @@ from martflow.llm import texts
 WORDS = 5
 BITS = 128
 RADIUS = 31
-BLOCK_BITS = 16
-BLOCK_RADIUS = RADIUS // (BITS // BLOCK_BITS)
+BLOCK_BITS = 4
 BLOCK_BYTES = 32 << 20
 MATCHES = "array<struct<item_id:bigint,similarity:double,first_word:bigint,n_words:bigint>>"
 
 
-_VALUES = np.arange(1 << BLOCK_BITS, dtype=np.uint16)
-NEARBY = _VALUES[np.bitwise_count(_VALUES) <= BLOCK_RADIUS]  # what a block's value may differ by
-
-
 class Items:
     """Benchmark items by their shingles and by the blocks of their fingerprints."""
 
@@ -44,14 +39,8 @@ class Items:
         self.idf = np.log(1 + len(ids) / holders)
         self.rare = np.log(1 + len(ids))
         self.prints = np.array([self.fingerprint(s) for s in self.shingles]).reshape(-1, BITS // 8)
-        self.index_blocks()
-
-    def index_blocks(self) -> None:
-        """For each block, the items in order of its value, and where each value starts among them."""
-        blocks = self.prints.view(np.uint16).T
-        self.by_block = np.argsort(blocks, axis=1, kind="stable")
-        values = np.take_along_axis(blocks, self.by_block, axis=1)
-        self.starts = np.stack([np.searchsorted(v, np.arange((1 << BLOCK_BITS) + 1)) for v in values]).astype(np.int32)
+        blocks = self.block_values(self.prints)
+        self.by_block = [[np.flatnonzero(b == v) for v in range(1 << BLOCK_BITS)] for b in blocks.T]
 
     def weights(self, hashes: np.ndarray) -> np.ndarray:
         """A shingle weighs more the fewer items have it; one that no item has weighs most."""
@@ -62,13 +51,13 @@ class Items:
         both = np.stack([hashes, texts.mix(hashes)], axis=1).view(np.uint8)
         return np.packbits(self.weights(hashes) @ (2.0 * np.unpackbits(both, axis=1) - 1) > 0) if len(hashes) else np.zeros(BITS // 8, np.uint8)
 
+    @staticmethod
+    def block_values(prints: np.ndarray) -> np.ndarray:
+        return np.stack([prints >> 4, prints & 15], axis=2).reshape(len(prints), -1)
+
     def within_radius(self, fingerprint: np.ndarray) -> np.ndarray:
-        """All items whose fingerprints differ in at most ``RADIUS`` bits."""
-        probes = fingerprint.view(np.uint16).astype(np.int32)[:, None] ^ NEARBY
-        block = np.arange(len(probes))[:, None]
-        start, end = self.starts[block, probes], self.starts[block, probes + 1]
-        held = [self.by_block[b, start[b, i] : end[b, i]] for b, i in zip(*np.nonzero(end > start), strict=True)]
-        near = np.unique(np.concatenate(held)) if held else np.empty(0, np.int64)
+        values = self.block_values(fingerprint[None])[0]
+        near = np.unique(np.concatenate([items[v] for items, v in zip(self.by_block, values, strict=True)]))
         return near[np.bitwise_count(self.prints[near] ^ fingerprint).sum(1) <= RADIUS]
 
     def similarity(self, item: int, hashes: np.ndarray) -> float:

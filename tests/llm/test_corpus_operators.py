@@ -155,15 +155,13 @@ def test_benchmark_matches(spark, docs, no_docs):
 
 def test_all_items_within_the_radius_are_found():
     draw = np.random.default_rng(4)
-    items = Items(list(range(600)), pa.array([prose(12) for _ in range(600)]))
-    query = draw.integers(0, 256, 16, dtype=np.uint8)
-    for i in range(300):  # at 0 to 60 bits from the query
+    items = Items(list(range(300)), pa.array([prose(12) for _ in range(300)]))
+    for i in range(300):  # at 0 to 60 bits from an item
         changed = np.zeros(128, np.uint8)
         changed[draw.choice(128, i % 61, replace=False)] = 1
-        items.prints[i] = query ^ np.packbits(changed)
-    items.index_blocks()
-    near = np.flatnonzero(np.bitwise_count(items.prints ^ query).sum(1) <= RADIUS)
-    assert items.within_radius(query).tolist() == near.tolist() and len(near) >= 160
+        query = items.prints[i] ^ np.packbits(changed)
+        near = np.flatnonzero(np.bitwise_count(items.prints ^ query).sum(1) <= RADIUS)
+        assert items.within_radius(query).tolist() == near.tolist() and (i in near) == (i % 61 <= RADIUS)
 
 
 def test_repeated_lines(spark, no_docs):
