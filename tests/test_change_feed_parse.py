@@ -1,7 +1,8 @@
-"""How often the change feed is parsed: once for each row."""
+"""How often the change feed is parsed: once for each row, and once for all facts that are sent."""
 
 import re
 
+from martflow.plans.messages import trade_messages
 from martflow.sources.change_feed import parse_changes, shop_changes, table_changes
 from martflow.sources.topics import TOPIC_SCHEMA
 
@@ -14,3 +15,9 @@ def test_conditions_on_changes_read_no_json(spark):
     plan = carts._jdf.queryExecution().optimizedPlan().toString()
     conditions = re.findall(r"Filter (.*)", plan)
     assert conditions and not [c for c in conditions if "variant_get" in c]
+
+
+def test_all_trade_messages_share_one_parse(spark, data_root):
+    plans = [rows._jdf.queryExecution().withCachedData().toString() for rows in trade_messages(spark, f"{data_root}/sf0.001")]
+    assert not [plan for plan in plans if "parse_json" in plan.split("InMemoryRelation")[0]]
+    assert all("InMemoryRelation" in plan for plan in plans)
