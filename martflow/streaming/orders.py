@@ -17,7 +17,7 @@ from martflow.operators import trade_facts as T
 from martflow.operators.lateness import MAXIMA_SCHEMA, arrival_maxima, carried_maxima, late_time, mark_late
 from martflow.operators.summaries import tumbling
 from martflow.plans.trade_jobs import ORDER_TABLES, SKU_SUMS, province_sums, sku_sums
-from martflow.sources.change_feed import parse_changes, shop_changes
+from martflow.sources.change_feed import naming, parse_changes, shop_changes
 from martflow.sources.topics import MESSAGE_ID, one_per_message
 from martflow.streaming.tables import AppendedTable, KeyedTable, SeenMessages
 
@@ -60,7 +60,7 @@ class OrderStream:
         """Take in a micro-batch of the raw topic. One that was taken in before changes nothing."""
         if batch_id in self.recent.log.commits:
             return
-        changes = shop_changes(parse_changes(batch))
+        changes = shop_changes(parse_changes(naming(batch, *ORDER_TABLES, "payment_info")))
         wanted = F.col("table_name").isin(*ORDER_TABLES) & (F.col("type") == "insert") | (F.col("table_name") == "payment_info")
         read = one_per_message(changes.where(wanted & F.col("ts").isNotNull()).select(*self.recent.current(batch_id).columns)).persist()
         earlier = self.maxima.current(batch_id)

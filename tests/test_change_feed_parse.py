@@ -1,9 +1,10 @@
-"""How often the change feed is parsed: once for each row, and once for all facts that are sent."""
+"""How much of the change feed is parsed: each row once, for all facts that are sent, and only rows that a job can use."""
 
 import re
 
 from martflow.plans.messages import trade_messages
-from martflow.sources.change_feed import parse_changes, shop_changes, table_changes
+from martflow.plans.trade_jobs import business_changes
+from martflow.sources.change_feed import naming, parse_changes, shop_changes, table_changes
 from martflow.sources.topics import TOPIC_SCHEMA
 
 
@@ -21,3 +22,17 @@ def test_all_trade_messages_share_one_parse(spark, data_root):
     plans = [rows._jdf.queryExecution().withCachedData().toString() for rows in trade_messages(spark, f"{data_root}/sf0.001")]
     assert not [plan for plan in plans if "parse_json" in plan.split("InMemoryRelation")[0]]
     assert all("InMemoryRelation" in plan for plan in plans)
+
+
+def test_messages_of_other_tables_are_not_parsed(spark, data_root):
+    texts = ['{"table":"cart_info"}', '{"table":"order_info"}', r'{"table":"c\u0061rt_info"}', "cart_info", None]
+    raw = spark.createDataFrame([(0, i, None, text) for i, text in enumerate(texts)], TOPIC_SCHEMA)
+    assert sorted(r.topic_offset for r in naming(raw, "cart_info").collect()) == [0, 2, 3]
+    plan = business_changes(spark, f"{data_root}/sf0.001", "cart_info")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Contains(value" in plan.split("parse_json")[-1]
+
+
+def test_escaped_table_names_count(spark):
+    value = r'{"database":"shop","table":"c\u0061rt_info","type":"insert","ts":5,"data":{"id":7}}'
+    raw = spark.createDataFrame([(0, 1, None, value)], TOPIC_SCHEMA)
+    assert [r.table_name for r in parse_changes(naming(raw, "cart_info")).collect()] == ["cart_info"]
